@@ -11,8 +11,9 @@ from __future__ import annotations
 TS_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 # Characters with the Unicode White_Space property, in RE2 syntax.
 NOT_SPACE_RUN = r"[^\s\p{Z}\x{0B}\x{85}]+"
-TOKEN_RE = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
-SENTIMENT_WORD_RE = r"[\p{L}\p{N}_']+"
+# Token patterns with the apostrophe doubled for SQL string literals.
+TOKEN_RE = r"[\p{L}\p{N}_][\p{L}\p{N}_'']*"
+SENTIMENT_WORD_RE = r"[\p{L}\p{N}_'']+"
 
 
 def ts(col: str) -> str:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from sortlake.functions.text import word_count
 from sortlake.functions.timestamps import format_date, parse_timestamp
-from sortlake.operators.broadcast import bounded
 
 
 @dataclass(frozen=True)
@@ -100,7 +99,7 @@ def deduplicate(df: DataFrame) -> DataFrame:
 
 
 def decode(df: DataFrame, rule: Decode, dictionary: DataFrame) -> DataFrame:
-    """Dictionary decode through a left join with a size-checked broadcast.
+    """Dictionary decode through a left join (broadcast when Spark finds it small).
 
     The dictionary is reduced to one value per key first, so a repeated key
     can never multiply input rows.
@@ -113,7 +112,7 @@ def decode(df: DataFrame, rule: Decode, dictionary: DataFrame) -> DataFrame:
         .groupBy(F.col(rule.key).alias("__key"))
         .agg(F.min(value).alias("__value"))
     )
-    joined = df.join(bounded(dict_df), F.col(rule.column) == F.col("__key"), "left")
+    joined = df.join(dict_df, F.col(rule.column) == F.col("__key"), "left")
     decoded: Column = F.col("__value")
     if rule.on_miss == "keep":
         decoded = F.when(F.col("__key").isNull(), F.col(rule.column)).otherwise(F.col("__value"))

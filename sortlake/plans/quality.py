@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sortlake.functions.text import word_count
 from sortlake.functions.timestamps import parse_timestamp
-from sortlake.operators.broadcast import bounded
 from sortlake.operators.profile import duplicate_report as _duplicate_report
 from sortlake.operators.profile import null_profile, preview, schema_profile
 from sortlake.plans.sql_parts import cleaned, staged, ts, words
@@ -138,7 +137,7 @@ def unknown_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def unknown(values: DataFrame, column: str, known: DataFrame, name: str) -> DataFrame:
         v = values.select(F.col(column).alias("raw_value")).filter(F.col("raw_value").isNotNull())
-        missing = v.join(bounded(known), v.raw_value == known.k, "left_anti")
+        missing = v.join(known, v.raw_value == known.k, "left_anti")
         return missing.groupBy("raw_value").agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(name).alias("dictionary"), "raw_value", "n")
 

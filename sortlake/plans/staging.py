@@ -158,3 +158,12 @@ STAGED_ARTICLES_SQL = _staged_sql("articles")
 STAGED_VIDEOS_SQL = _staged_sql("videos")
 STAGED_COMMENTS_SQL = _staged_sql("comments")
 STAGED_ARTICLE_COMMENTS_SQL = _staged_sql("article_comments")
+
+
+def stage_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Staging plans of every given raw frame; dictionaries come from ``raw``."""
+    out = {}
+    for t, df in raw.items():
+        dicts = {d: raw[d] for d in DICTIONARIES.get(t, ())}
+        out[t] = stage(df, RULES[t], dicts)
+    return out

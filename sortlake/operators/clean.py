@@ -122,16 +122,31 @@ def decode(df: DataFrame, rule: Decode, dictionary: DataFrame) -> DataFrame:
 
 
 def apply_rules(df: DataFrame, rules: TableRules, dictionaries: dict[str, DataFrame]) -> DataFrame:
-    """All rules of a table except the final deduplication."""
-    out = coerce_timestamps(df, rules.timestamps)
-    out = format_dates(out, rules.dates)
+    """All rules of a table except the final deduplication.
+
+    Dictionary decodes are joins; every other rule is column-local, so all
+    of them compose into one projection followed by one filter.
+    """
+    out = df
     for d in rules.decodes:
         out = decode(out, d, dictionaries[d.dictionary])
-    for column, old, new in rules.replacements:
-        out = replace_text(out, column, old, new)
-    out = fill_defaults(out, rules.defaults)
-    for m in rules.min_words:
-        out = filter_min_words(out, m.column, m.n)
+    exprs: dict[str, Column] = {c: F.col(c) for c in out.columns}
+    for c in rules.timestamps:
+        if c in exprs:
+            exprs[c] = parse_timestamp(exprs[c])
+    for c in rules.dates:
+        if c in exprs:
+            exprs[c] = format_date(parse_timestamp(exprs[c]))
+    for c, old, new in rules.replacements:
+        if c in exprs:
+            exprs[c] = F.replace(exprs[c], F.lit(old), F.lit(new))
+    for c, v in rules.defaults.items():
+        if c in exprs:
+            exprs[c] = F.coalesce(exprs[c], F.lit(v))
+    out = out.select(*[e.alias(c) for c, e in exprs.items()])
+    conds = [word_count(m.column) >= m.n for m in rules.min_words if m.column in out.columns]
+    for cond in conds:
+        out = out.filter(cond)
     return out
 
 

@@ -160,10 +160,15 @@ STAGED_COMMENTS_SQL = _staged_sql("comments")
 STAGED_ARTICLE_COMMENTS_SQL = _staged_sql("article_comments")
 
 
-def stage_frames(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Staging plans of every given raw frame; dictionaries come from ``raw``."""
+def stage_frames(raw: dict[str, DataFrame], dictionaries: dict[str, DataFrame] | None = None
+                 ) -> dict[str, DataFrame]:
+    """Staging plans of every given raw frame.
+
+    Dictionary tables come from ``dictionaries`` when given, else from ``raw``.
+    """
+    dictionaries = dictionaries or raw
     out = {}
     for t, df in raw.items():
-        dicts = {d: raw[d] for d in DICTIONARIES.get(t, ())}
+        dicts = {d: dictionaries[d] for d in DICTIONARIES.get(t, ())}
         out[t] = stage(df, RULES[t], dicts)
     return out

@@ -18,7 +18,8 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sortlake.sources.schemas import RAW_SCHEMAS, raw_schema
 
@@ -101,21 +102,35 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_tables(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int = 4) -> None:
-    """Write several tables concurrently; each is one Spark job.
+def write_counted(df: DataFrame, path: str) -> int:
+    """Replace the table at ``path`` and return how many rows were written.
+
+    The count is an ``observe`` metric of the write itself, so it costs no
+    second pass over the data.
+    """
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
+
+
+def write_tables(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int = 8) -> dict[str, int]:
+    """Write several tables concurrently and return their written row counts.
 
     Independent writes share the cluster better than a serial loop; an error
     in any write is raised after the others finish.
     """
-    def one(name: str) -> None:
-        write_table(frames[name], paths[name])
+    return run_parallel({n: (lambda n=n: write_counted(frames[n], paths[n])) for n in frames}, parallel)
+
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(frames)))) as pool:
-        futures = [pool.submit(one, n) for n in frames]
-        errors = [f.exception() for f in futures]
+def run_parallel(tasks: dict, parallel: int = 8) -> dict:
+    """Run independent Spark actions from a thread pool; raise the first error."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        futures = {n: pool.submit(fn) for n, fn in tasks.items()}
+        errors = [f.exception() for f in futures.values()]
     for e in errors:
         if e is not None:
             raise e
+    return {n: f.result() for n, f in futures.items()}
 
 
 def known_table(table: str) -> bool:

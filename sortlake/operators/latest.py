@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortlake.sources.files import checkpointed
+
 
 def latest_versions(df: DataFrame, key: str, order_by: str) -> DataFrame:
     """One row per non-null ``key``: its latest version."""
@@ -37,6 +39,6 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, o
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
         combined = batch
-    merged = latest_versions(combined, key, order_by).checkpoint(eager=True)
+    merged = checkpointed(latest_versions(combined, key, order_by))
     merged.write.mode("overwrite").parquet(target)
     return spark.read.schema(batch.schema).parquet(target)

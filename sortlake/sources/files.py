@@ -40,6 +40,20 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a job;
+    later stages then read the checkpoint files instead of recomputing the
+    whole plan. When the cluster names no checkpoint folder, one inside the
+    lake root is used.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def source_key(source: str) -> str:
     """A short, stable folder name for a source path or URL."""
     base = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(source.rstrip("/")) or "source")

@@ -100,9 +100,9 @@ def date_between(seed: int, table: str, column: str, lo: dt.date, hi: dt.date) -
     return F.date_add(F.lit(lo.isoformat()).cast("date"), F.pmod(h(seed, table, column), F.lit(days + 1)).cast("int"))
 
 
-def rows(spark: SparkSession, n: int) -> DataFrame:
+def rows(spark: SparkSession, n: int, partitions: int | None = None) -> DataFrame:
     """Row numbers 0..n-1, the base of every generated table."""
-    return spark.range(0, n)
+    return spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
 
 
 def sample_index(seed: int, table: str, column: str, n_rows: Column | int) -> Column:

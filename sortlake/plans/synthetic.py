@@ -99,9 +99,9 @@ def _row_id() -> Column:
 
 
 def dimension(spark: SparkSession, table: str, n: int, seed: int = SEED,
-              as_of: dt.datetime = dt.datetime(2024, 7, 6)) -> DataFrame:
+              as_of: dt.datetime = dt.datetime(2024, 7, 6), partitions: int | None = None) -> DataFrame:
     """One generated dimension of ``n`` rows."""
-    t, r = table, G.rows(spark, n)
+    t, r = table, G.rows(spark, n, partitions)
     if t == "reports":
         rt = G.choice(seed, t, "report_type", REPORT_TYPES)
         return r.select(
@@ -179,7 +179,8 @@ def dimension_key(seed: int, dim: str, row: Column) -> Column:
     return G.uuid4(seed, dim, "id", row) if dim in UUID_KEYED else (row + 1).cast("bigint")
 
 
-def fact(spark: SparkSession, name: str, n: int, dim_rows: dict[str, int], seed: int = SEED) -> DataFrame:
+def fact(spark: SparkSession, name: str, n: int, dim_rows: dict[str, int], seed: int = SEED,
+         partitions: int | None = None) -> DataFrame:
     """A fact of ``n`` rows whose keys are drawn uniformly, with replacement, from the dimensions."""
     keys, measure = FACT_KEYS[name]
     cols = [_row_id()]
@@ -188,7 +189,7 @@ def fact(spark: SparkSession, name: str, n: int, dim_rows: dict[str, int], seed:
             raise ValueError(f"dimension {dim} is empty")
         cols.append(dimension_key(seed, dim, G.sample_index(seed, name, col, dim_rows[dim])).alias(col))
     cols.append(G.int_between(seed, name, measure, 1, 100).alias(measure))
-    return G.rows(spark, n).select(*cols)
+    return G.rows(spark, n, partitions).select(*cols)
 
 
 def generate_warehouse(spark: SparkSession, root: str, n: int, seed: int = SEED,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sortlake.functions.text import is_digits, lexicon_words, strip_possessive, tokens
 from sortlake.functions.timestamps import parse_timestamp
 from sortlake.plans.comments import _polarity
+from sortlake.plans.sql_parts import TOKEN_RE, ts
 from sortlake.sources.files import read_source_table
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -80,3 +81,20 @@ def approx_top_comment_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     return sk.select(F.explode("top").alias("e"), "n_all").select(
         F.col("e.item").alias("term"), F.col("e.count").cast("double").alias("approx_n"), "n_all"
     ).filter(F.col("approx_n") >= F.col("n_all") * cut).select("term", "approx_n")
+
+
+# Exact answers (DuckDB) that the estimates are checked against.
+DAILY_ACTIVE_USERS_EXACT_SQL = f"""
+SELECT CAST(t AS DATE) AS day, count(DISTINCT u)::DOUBLE AS approx_users FROM (
+  SELECT {ts('created_at')} AS t, author_id AS u FROM reports
+  UNION ALL SELECT {ts('created_at')}, user_id FROM user_task_challenges
+  UNION ALL SELECT {ts('created_at')}, user_id FROM comments
+  UNION ALL SELECT {ts('created_at')}, user_id FROM article_comments) WHERE t IS NOT NULL GROUP BY 1"""
+
+RAW_TERM_COUNTS_EXACT_SQL = f"""
+WITH t AS (SELECT unnest(regexp_extract_all(comment, '{TOKEN_RE}')) AS raw FROM comments WHERE comment IS NOT NULL),
+ s AS (SELECT lower(CASE WHEN regexp_matches(raw, '''[sS]$') THEN left(raw, length(raw) - 2) ELSE raw END) AS term
+       FROM t)
+SELECT term, count(*)::DOUBLE AS approx_n FROM s
+WHERE NOT regexp_full_match(term, '\\p{{Nd}}+')
+  AND term NOT IN (SELECT lower(word) FROM text_lexicon WHERE kind = 'stopword') GROUP BY term"""

@@ -72,8 +72,9 @@ def stream_stage_comments_from(spark: SparkSession, landing_dir: str, lake: Lake
                                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     out, ckpt = _paths(lake, "staged_comments")
     raw = raw_stream(spark, landing_dir, "comments", file_glob, max_files_per_trigger)
-    run_append(staged_comment_stream(raw), out, ckpt)
-    return spark.read.parquet(out)
+    staged = staged_comment_stream(raw)
+    run_append(staged, out, ckpt)
+    return spark.read.schema(staged.schema).parquet(out)
 
 
 def stream_stage_comments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def stream_fact_from(spark: SparkSession, landing_dir: str, videos: DataFrame, l
     facts = staged.join(v, staged.video_id == v.vid, "inner").select(
         F.col("vid").alias("id"), "user_id", F.col("id").alias("videos_comments_id"), "comment")
     run_append(facts, out, ckpt)
-    return spark.read.parquet(out)
+    return spark.read.schema(facts.schema).parquet(out)
 
 
 def stream_fact_videos_comment(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,19 @@ declared, because the extract keeps repeated rows.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+}
 
 AUDIT = "created_at string, updated_at string, deleted_at string"
 
@@ -77,5 +89,9 @@ TIME_COLUMNS["user_task_challenges"] = ("accepted_at", "created_at", "updated_at
 
 
 def raw_schema(table: str) -> StructType:
-    """The declared raw schema of an app table."""
-    return StructType.fromDDL(RAW_SCHEMAS[table])
+    """The declared raw schema of an app table (every column nullable)."""
+    fields = []
+    for part in RAW_SCHEMAS[table].split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)

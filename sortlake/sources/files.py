@@ -124,7 +124,19 @@ def write_counted(df: DataFrame, path: str) -> int:
     """
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    return observed_rows(obs, lambda: df.sparkSession.read.parquet(path).count())
+
+
+def observed_rows(obs: Observation, fallback) -> int:
+    """The ``rows`` metric of an observation; ``fallback()`` when the input had no partitions.
+
+    Spark reports no metric for an observed plan that ran no task (an empty
+    table read as zero partitions), so the count is then taken directly.
+    """
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        return int(fallback())
 
 
 def write_tables(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int = 8) -> dict[str, int]:

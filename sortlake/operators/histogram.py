@@ -20,9 +20,15 @@ def _edge(lo: Column, width: Column, i: int) -> Column:
 
 
 def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 5) -> DataFrame:
-    """``bin, lo, hi, n`` over the non-null values of ``column``."""
+    """``bin, lo, hi, n`` over the non-null values of ``column``.
+
+    The input is reduced once to ``value, count`` (a partial aggregate);
+    the range and the bins are both computed from that reduced table,
+    whose shuffle Spark reuses, so the input is read a single time.
+    """
     v = values.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    stats = v.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).select(
+    counts = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+    stats = counts.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).select(
         F.when(F.col("mn").isNull(), F.lit(0.0))
         .when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5)
         .otherwise(F.col("mn")).alias("L"),
@@ -30,25 +36,14 @@ def histogram(spark: SparkSession, values: DataFrame, column: str, bins: int = 5
         .when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5)
         .otherwise(F.col("mx")).alias("H"),
     ).select("L", "H", ((F.col("H") - F.col("L")) / F.lit(float(bins))).alias("W"))
-    return fixed_histogram(spark, v, "v", stats, bins)
-
-
-def fixed_histogram(spark: SparkSession, values: DataFrame, column: str, stats: DataFrame,
-                    bins: int) -> DataFrame:
-    """Histogram with edges from a one-row ``L, H, W`` frame."""
-    # ``stats`` is a single aggregate row, so this join cannot grow the data.
-    joined = values.select(F.col(column).alias("v")).crossJoin(F.broadcast(stats))
+    # ``stats`` is a single aggregate row, so joining it cannot grow the data.
+    joined = counts.crossJoin(F.broadcast(stats))
     inner = [(F.col("v") >= _edge(F.col("L"), F.col("W"), i)).cast("int") for i in range(1, bins)]
     bin_of = sum(inner[1:], inner[0]) if inner else F.lit(0)
-    counts = joined.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    binned = joined.groupBy(bin_of.alias("bin")).agg(F.sum("c").alias("n"))
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(stats))
     return (
-        frame.join(counts, "bin", "left")
-        .select(
-            "bin",
-            _edge(F.col("L"), F.col("W"), 0).alias("lo_edge"),
-            F.col("L"), F.col("H"), F.col("W"), F.col("n"),
-        )
+        frame.join(binned, "bin", "left")
         .select(
             F.col("bin"),
             F.when(F.col("bin") == 0, F.col("L"))

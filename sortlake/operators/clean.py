@@ -153,3 +153,27 @@ def apply_rules(df: DataFrame, rules: TableRules, dictionaries: dict[str, DataFr
 def stage(df: DataFrame, rules: TableRules, dictionaries: dict[str, DataFrame]) -> DataFrame:
     """Clean one table: the rules in order, then whole-row deduplication."""
     return deduplicate(apply_rules(df, rules, dictionaries))
+
+
+def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns; refuses a mapping that would give two columns one name."""
+    missing = [c for c in mapping if c not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    names = [mapping.get(c, c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"renaming would repeat a column name: {names}")
+    return df.withColumnsRenamed(mapping)
+
+
+def drop_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose named columns are all set."""
+    return df.dropna(how="any", subset=columns)
+
+
+def project(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Ordered column subset; a missing column is an error."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"no such columns: {missing}")
+    return df.select(*columns)

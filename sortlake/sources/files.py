@@ -161,3 +161,9 @@ def run_parallel(tasks: dict, parallel: int = 8) -> dict:
 
 def known_table(table: str) -> bool:
     return table in RAW_SCHEMAS
+
+
+def read_layer(spark: SparkSession, root: str, tables, schemas: dict | None = None) -> dict[str, DataFrame]:
+    """Lazily read a named set of tables stored as ``root/<table>``."""
+    schemas = schemas or {}
+    return {t: read_table(spark, f"{root}/{t}", schemas.get(t)) for t in tables}

@@ -95,3 +95,18 @@ def test_column_rules_skip_missing_columns(spark):
     out = stage(df, RULES["reports"], {})
     assert out.columns == ["created_at"]
     assert out.select(F.col("created_at").isNotNull()).collect()[0][0]
+
+
+def test_rename_project_drop_nulls(spark):
+    import pytest
+
+    from sortlake.operators.clean import drop_nulls, project, rename
+
+    df = spark.createDataFrame([(1, "a", None), (2, None, "x")], "id int, v string, w string")
+    assert rename(df, {"v": "value"}).columns == ["id", "value", "w"]
+    with pytest.raises(ValueError):
+        rename(df, {"v": "w"})
+    with pytest.raises(ValueError):
+        project(df, ["id", "nope"])
+    assert project(df, ["w", "id"]).columns == ["w", "id"]
+    assert drop_nulls(df, ["v"]).count() == 1 and drop_nulls(df, ["v", "w"]).count() == 0

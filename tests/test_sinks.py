@@ -100,3 +100,16 @@ def test_incremental_extract_resumes_without_doubles(spark):
     got = sorted(r.id for r in changed_rows(spark, lake, "c", raw_schema("comments")).collect())
     assert got == [1, 2, 5]
     assert mark == dt.datetime(2024, 1, 3, 0, 0, 0, 500000) == stored_watermark(spark, lake, "c")
+
+
+def test_csv_round_trip_of_raw_comments(spark):
+    from collections import Counter
+
+    from sortlake.plans.interchange import csv_round_trip
+    from tests.helpers import data_dir
+
+    src = data_dir("sf0.01")
+    back = Counter(tuple(r) for r in csv_round_trip(spark, src).collect())
+    raw = spark.read.parquet(os.path.join(src, "comments.parquet")).collect()
+    want = Counter(tuple(None if isinstance(v, str) and v in NA_TOKENS else v for v in r) for r in raw)
+    assert back == want

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortlake.operators.star import build_fact, dimension
+from sortlake.operators.star import build_fact, dimension, hot_keys
 from sortlake.plans.staging import staged_plan
 from sortlake.sources.files import lake_for, read_table, write_table
 
@@ -59,9 +59,22 @@ FACTS: dict[str, tuple[str, str, str, str, list[tuple[str, str, str]]]] = {
 WAREHOUSE_TABLES: tuple[str, ...] = (*FACTS, *DIMENSIONS)
 
 
+# Session setting that salts keys holding at least 1% of a fact's child rows.
+SALT_HOT_KEYS = "spark.sortlake.salt.hotKeys"
+
+
 def fact_from(staged: dict[str, DataFrame], fact: str) -> DataFrame:
+    """One fact from staged frames.
+
+    Skewed keys are split at run time by adaptive execution. With
+    ``spark.sortlake.salt.hotKeys=true`` the job also finds keys that hold
+    at least 1% of the child rows (one sketch pass) and salts them.
+    """
     parent, child, pk, ck, cols = FACTS[fact]
-    return build_fact(staged[parent], staged[child], pk, ck, cols)
+    p, c = staged[parent], staged[child]
+    salt = c.sparkSession.conf.get(SALT_HOT_KEYS, "false").lower() == "true"
+    hot = hot_keys(c, ck, 0.01) if salt else None
+    return build_fact(p, c, pk, ck, cols, hot_keys=hot)
 
 
 def dimension_from(staged: dict[str, DataFrame], dim: str) -> DataFrame:

@@ -284,3 +284,31 @@ FROM range({bins}) r(i) CROSS JOIN e LEFT JOIN c ON c.bin = r.i"""
 
 
 VIDEO_VIEWER_HISTOGRAM_SQL = histogram_sql(f"SELECT viewer AS v FROM {staged('videos')}")
+
+
+def material_mix_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each decoded material among the material rows of each city's reports.
+
+    Built from the reporting fact joined to the report and material
+    dimensions; a city's shares sum to 1. Unknown materials and cities stay
+    as null groups.
+    """
+    f = fact_plan(spark, source_dir, "fact_reporting").select(
+        F.col("id").alias("rid"), F.col("report_waste_materials_id").alias("mid"))
+    cities = dimension_plan(spark, source_dir, "reports").select(F.col("id").alias("rid"), "city")
+    mats = dimension_plan(spark, source_dir, "report_waste_materials").select(
+        F.col("id").alias("mid"), "waste_material")
+    rows = f.join(cities, "rid").join(mats, "mid")
+    counts = rows.groupBy("city", "waste_material").agg(F.count(F.lit(1)).alias("n_rows"))
+    total = Window.partitionBy("city")
+    return counts.select("city", "waste_material", F.col("n_rows").cast("bigint").alias("n_rows"),
+                         (F.col("n_rows") / F.sum("n_rows").over(total)).alias("share"))
+
+
+MATERIAL_MIX_BY_CITY_SQL = f"""
+WITH r AS (SELECT r.city, m.waste_material FROM {fact('fact_reporting')} f
+           JOIN {staged('reports')} r ON f.id = r.id
+           JOIN {staged('report_waste_materials')} m ON f.report_waste_materials_id = m.id),
+ c AS (SELECT city, waste_material, count(*) AS n_rows FROM r GROUP BY ALL)
+SELECT city, waste_material, n_rows::BIGINT AS n_rows, n_rows / sum(n_rows) OVER (PARTITION BY city) AS share
+FROM c"""

@@ -6,8 +6,9 @@ one sub-folder per layer: ``raw``, ``staged``, ``warehouse``, ``archive``,
 mode and read them back, so a rerun replaces a table instead of adding to
 it. The root comes from the session setting ``spark.sortlake.lake.dir``;
 when that is unset it is a folder inside the shared ``spark.checkpoint.dir``
-the cluster names. Each source folder gets its own sub-lake, so jobs over
-different sources never overwrite each other.
+the cluster names. Each source folder gets its own sub-lake (under the
+package version), so jobs over different sources never overwrite each
+other.
 """
 
 from __future__ import annotations
@@ -90,8 +91,14 @@ class Lake:
 
 
 def lake_for(spark: SparkSession, source: str) -> Lake:
-    """The lake that holds the layers built from one source."""
-    return Lake(f"{shared_dir(spark)}/{source_key(source)}")
+    """The lake that holds the layers built from one source.
+
+    The path carries the package version, so stream checkpoints and stored
+    layers of one release are never resumed by another.
+    """
+    from sortlake import __version__
+
+    return Lake(f"{shared_dir(spark)}/v{__version__}/{source_key(source)}")
 
 
 def read_source_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

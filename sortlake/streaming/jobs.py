@@ -191,3 +191,33 @@ def stream_comment_term_counts(spark: SparkSession, source_dir: str) -> DataFram
     """Running word frequencies of a comment stream, for a live word cloud."""
     lexicon = read_source_table(spark, source_dir, "text_lexicon")
     return term_counts_from(spark, source_dir, lexicon, lake_for(spark, source_dir))
+
+
+# Reference SQL (DuckDB) of the final result of each counter, over the whole raw table.
+def _reference_sql():
+    from sortlake.plans.comments import polarity_sql_over
+    from sortlake.plans.sql_parts import TOKEN_RE, ts
+
+    hourly = f"""
+SELECT date_trunc('hour', t) AS window_start, date_trunc('hour', t) + INTERVAL 1 HOUR AS window_end,
+       count(DISTINCT id)::BIGINT AS n_reports
+FROM (SELECT id, {ts('created_at')} AS t FROM reports) WHERE t IS NOT NULL GROUP BY 1, 2"""
+    terms = f"""
+WITH t AS (SELECT unnest(regexp_extract_all(comment, '{TOKEN_RE}')) AS raw FROM comments WHERE comment IS NOT NULL),
+ s AS (SELECT lower(CASE WHEN regexp_matches(raw, '''[sS]$') THEN left(raw, length(raw) - 2) ELSE raw END) AS term
+       FROM t)
+SELECT term, count(*)::BIGINT AS n FROM s
+WHERE NOT regexp_full_match(term, '\\p{{Nd}}+')
+  AND term NOT IN (SELECT lower(word) FROM text_lexicon WHERE kind = 'stopword') GROUP BY term"""
+    scored = polarity_sql_over("(SELECT id, video_id, comment FROM comments)", "video_id")
+    edges = POLARITY_EDGES
+    bins = " + ".join(f"(CASE WHEN polarity >= {e} THEN 1 ELSE 0 END)" for e in edges[1:-1])
+    values = ", ".join(f"({i}, {edges[i]}::DOUBLE, {edges[i + 1]}::DOUBLE)" for i in range(len(edges) - 1))
+    sentiment = f"""
+WITH c AS (SELECT {bins} AS bin, count(*) AS n FROM ({scored}) GROUP BY 1)
+SELECT CAST(b.bin AS INTEGER) AS bin, b.lo, b.hi, coalesce(c.n, 0)::BIGINT AS n
+FROM (VALUES {values}) b(bin, lo, hi) LEFT JOIN c USING (bin)"""
+    return hourly, terms, sentiment
+
+
+HOURLY_REPORT_COUNTS_SQL, COMMENT_TERM_COUNTS_SQL, COMMENT_SENTIMENT_COUNTS_SQL = _reference_sql()

@@ -27,8 +27,14 @@ def parse_timestamp(text: Column | str) -> Column:
     ``24:00:00``) without raising under ANSI mode; the regular expression
     rejects every other layout the cast would otherwise accept.
     """
-    c = F.col(text) if isinstance(text, str) else text
-    parsed = F.when(c.rlike(TIMESTAMP_TEXT), c.try_cast("timestamp_ntz"))
+    if isinstance(text, str):
+        # One SQL expression instead of a dozen Column objects: same rule,
+        # a single call into the JVM when plans are built.
+        name = "`" + text.replace("`", "``") + "`"
+        pattern = TIMESTAMP_TEXT.replace("\\", "\\\\")
+        parsed = f"CASE WHEN {name} RLIKE '{pattern}' THEN try_cast({name} AS TIMESTAMP_NTZ) END"
+        return F.expr(f"CASE WHEN year({parsed}) BETWEEN {MIN_YEAR} AND {MAX_YEAR} THEN {parsed} END")
+    parsed = F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
     return F.when(F.year(parsed).between(MIN_YEAR, MAX_YEAR), parsed)
 
 

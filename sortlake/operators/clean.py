@@ -133,10 +133,10 @@ def apply_rules(df: DataFrame, rules: TableRules, dictionaries: dict[str, DataFr
     exprs: dict[str, Column] = {c: F.col(c) for c in out.columns}
     for c in rules.timestamps:
         if c in exprs:
-            exprs[c] = parse_timestamp(exprs[c])
+            exprs[c] = parse_timestamp(c)
     for c in rules.dates:
         if c in exprs:
-            exprs[c] = format_date(parse_timestamp(exprs[c]))
+            exprs[c] = format_date(parse_timestamp(c))
     for c, old, new in rules.replacements:
         if c in exprs:
             exprs[c] = F.replace(exprs[c], F.lit(old), F.lit(new))

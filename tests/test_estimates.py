@@ -1,7 +1,4 @@
-from pyspark.sql import functions as F
-
 from sortlake.plans import comments, estimates
-from sortlake.sources.files import read_source_table
 from tests.helpers import data_dir, duck
 
 

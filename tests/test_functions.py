@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from sortlake.functions.text import strip_possessive, tokens, word_count
 from sortlake.functions.timestamps import format_date, parse_timestamp

@@ -3,7 +3,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from sortlake.operators.latest import latest_versions, merge_latest
 from sortlake.plans.interchange import extract_changed, stored_watermark

@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from sortlake.operators.clean import stage
 from sortlake.plans.staging import RULES
@@ -63,7 +62,7 @@ def test_hourly_counts_keep_late_rows(spark, lake):
 
     land(spark, landing, "part-a", [report("R1", "2024-03-25 10:15:00"), report("R2", "2024-03-25 10:45:00"),
                                     report("R1", "2024-03-25 10:50:00"), report("R3", "bad")], "reports")
-    # Twenty days late, and in a later file.
+    # Made-up reports for the test; this one is twenty days late and lands in a later file.
     land(spark, landing, "part-b", [report("R4", "2024-03-05 08:00:00"), report("R5", "2024-03-25 11:00:00")],
          "reports")
     out = jobs.hourly_report_counts_from(spark, landing, lake, "*.parquet", max_files_per_trigger=1)

@@ -62,9 +62,34 @@ def staged_comment_stream(raw: DataFrame) -> DataFrame:
     return cleaned.withColumn("__fp", row_fingerprint(cleaned)).dropDuplicates(["__fp"]).drop("__fp")
 
 
+PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_stateful(spark: SparkSession, start):
+    """Start a stateful query on the RocksDB state store.
+
+    Deduplication state grows with the stream, so it must live on local
+    disk rather than executor memory. When the session still uses the
+    in-memory default, RocksDB is set for this query's start only (a query
+    copies its settings when it starts, and a restarted query keeps the
+    provider recorded in its checkpoint).
+    """
+    current = spark.conf.get(PROVIDER_KEY, MEMORY_PROVIDER)
+    if current != MEMORY_PROVIDER:
+        return start()
+    spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        return start()
+    finally:
+        spark.conf.set(PROVIDER_KEY, current)
+
+
 def run_append(df: DataFrame, out: str, checkpoint: str) -> None:
-    q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(out))
+    q = start_stateful(df.sparkSession, lambda: (
+        df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start(out)))
     q.awaitTermination()
 
 
@@ -104,8 +129,9 @@ def run_counter(updates: DataFrame, out: str, checkpoint: str, mode: str = "upda
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    q = (updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(write).trigger(availableNow=True).start())
+    q = start_stateful(updates.sparkSession, lambda: (
+        updates.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        .foreachBatch(write).trigger(availableNow=True).start()))
     q.awaitTermination()
 
 

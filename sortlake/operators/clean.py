@@ -1,11 +1,13 @@
 """Cleaning operators and the declarative rule set of one staged table.
 
-A ``TableRules`` value lists what staging does to one table, in a fixed
-order: parse time text, format dates, decode codes through a dictionary,
-replace characters, fill nulls with defaults, drop rows with too few words,
-and finally keep one copy of rows that are equal in every column. Rules
-whose column is missing from the input are skipped, so a rule set keeps
-working when the source drops a column.
+A ``TableRules`` value lists what staging does to one table: decode codes
+through a dictionary (a join), then per column parse time text, format
+dates, replace characters and fill nulls with defaults (one projection),
+then drop rows with too few words, and finally keep one copy of rows that
+are equal in every column. Each rule touches one column, so this order
+gives the same rows as applying the rules one by one. Rules whose column
+is missing from the input are skipped, so a rule set keeps working when
+the source drops a column.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 from collections import Counter
@@ -43,7 +44,7 @@ def _norm(v, digits: int):
         return round(v, digits) + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
-    if hasattr(v, "__int__") and not isinstance(v, (bool, int, dt.date)) and type(v).__name__ == "Decimal":
+    if isinstance(v, decimal.Decimal):
         return int(v)
     return v
 

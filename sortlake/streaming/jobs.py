@@ -30,6 +30,8 @@ from sortlake.sources.schemas import raw_schema
 # Lateness the hourly report counts accept: rows up to 21 days behind the
 # newest row still count, with a day of margin.
 REPORT_LATENESS = "22 days"
+# Largest static video table (ids only) broadcast to the streaming fact join.
+MAX_BROADCAST_VIDEOS = 5_000_000
 # Fixed polarity bins of the live sentiment chart.
 POLARITY_EDGES = [-1.0, -0.6, -0.2, 0.2, 0.6, 1.0]
 
@@ -112,6 +114,11 @@ def stream_fact_from(spark: SparkSession, landing_dir: str, videos: DataFrame, l
     out, ckpt = _paths(lake, "fact_videos_comment")
     staged = staged_comment_stream(raw_stream(spark, landing_dir, "comments", file_glob, max_files_per_trigger))
     v = videos.select(F.col("id").alias("vid"))
+    # Adaptive execution does not run in micro-batches, so the static side is
+    # broadcast explicitly when its checked size allows; a hot video then
+    # never concentrates in one task.
+    if v.limit(MAX_BROADCAST_VIDEOS + 1).count() <= MAX_BROADCAST_VIDEOS:
+        v = F.broadcast(v)
     facts = staged.join(v, staged.video_id == v.vid, "inner").select(
         F.col("vid").alias("id"), "user_id", F.col("id").alias("videos_comments_id"), "comment")
     run_append(facts, out, ckpt)

@@ -25,20 +25,37 @@ def latest_versions(df: DataFrame, key: str, order_by: str) -> DataFrame:
             .agg(best.alias("__b")).select(*[F.col(f"__b.{c}").alias(c) for c in cols]))
 
 
+def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(1).collect()
+        return df
+    except Exception as e:  # not written yet
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise
+
+
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, order_by: str) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``target``; returns the new table.
 
-    The merged result is checkpointed into ``spark.checkpoint.dir`` before
-    it replaces the target, so the write never reads the files it deletes.
+    Each merge writes the merged table twice: first to ``<target>.next``,
+    then over ``target``. Because keeping the latest version is idempotent
+    and order-free, every merge reads both copies together with the batch,
+    so a stop while either copy is being written loses nothing: the other
+    copy still holds the previous state. The merged result is checkpointed
+    into ``spark.checkpoint.dir`` first, so no write reads the files it
+    replaces.
     """
-    try:
-        current = spark.read.schema(batch.schema).parquet(target)
-        current.limit(1).collect()
-        combined = current.unionByName(batch)
-    except Exception as e:  # first merge: no target yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        combined = batch
+    parts = [batch]
+    for path in (target, target + ".next"):
+        current = _read_if_present(spark, path, batch.schema)
+        if current is not None:
+            parts.append(current)
+    combined = parts[0]
+    for p in parts[1:]:
+        combined = combined.unionByName(p)
     merged = checkpointed(latest_versions(combined, key, order_by))
+    merged.write.mode("overwrite").parquet(target + ".next")
     merged.write.mode("overwrite").parquet(target)
     return spark.read.schema(batch.schema).parquet(target)

@@ -112,3 +112,14 @@ def test_csv_round_trip_of_raw_comments(spark):
     raw = spark.read.parquet(os.path.join(src, "comments.parquet")).collect()
     want = Counter(tuple(None if isinstance(v, str) and v in NA_TOKENS else v for v in r) for r in raw)
     assert back == want
+
+
+def test_merge_latest_survives_a_lost_target(spark):
+    target = os.path.join(scratch(), "t")
+    b1 = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "id string, updated_at int, v string")
+    merge_latest(spark, b1, target, "id", "updated_at")
+    # A stop while the target was being replaced leaves it empty.
+    b1.limit(0).write.mode("overwrite").parquet(target)
+    b2 = spark.createDataFrame([("a", 2, "z")], "id string, updated_at int, v string")
+    out = merge_latest(spark, b2, target, "id", "updated_at")
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 2, "z"), ("b", 1, "y")]

@@ -123,3 +123,22 @@ def test_merge_latest_survives_a_lost_target(spark):
     b2 = spark.createDataFrame([("a", 2, "z")], "id string, updated_at int, v string")
     out = merge_latest(spark, b2, target, "id", "updated_at")
     assert sorted(tuple(r) for r in out.collect()) == [("a", 2, "z"), ("b", 1, "y")]
+
+
+def test_csv_round_trip_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list('ab ,"\\\n\r\t;') + ["é", "👍", " ", "'"])
+
+    @settings(max_examples=12, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(alphabet=alphabet, max_size=15)), min_size=1, max_size=20))
+    def check(texts):
+        rows = [(i, 1, "U", t, "2024-01-01 00:00:00", None, None) for i, t in enumerate(texts)]
+        path = os.path.join(scratch(), "csv")
+        write_csv(spark.createDataFrame(rows, raw_schema("comments")), path)
+        back = {r.id: r.comment for r in read_csv(spark, path, raw_schema("comments")).collect()}
+        for i, t in enumerate(texts):
+            assert back[i] == (None if t is None or t in NA_TOKENS else t), (t, back[i])
+
+    check()

@@ -312,3 +312,45 @@ WITH r AS (SELECT r.city, m.waste_material FROM {fact('fact_reporting')} f
  c AS (SELECT city, waste_material, count(*) AS n_rows FROM r GROUP BY ALL)
 SELECT city, waste_material, n_rows::BIGINT AS n_rows, n_rows / sum(n_rows) OVER (PARTITION BY city) AS share
 FROM c"""
+
+
+def report_review_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from a report's creation to its first review decision, per province and type.
+
+    For each report id: ``created`` is its earliest creation time over all
+    staged versions and ``decided`` the earliest update time of a version
+    whose status is ``approve`` or ``reject``; province and report type come
+    from the deciding version (the greatest pair when several versions share
+    that time). Reports never decided, or decided before their recorded
+    creation, are left out. One row per (province, report_type): decided
+    reports, mean and greatest latency in hours. Every step is keyed by the
+    report id, so no group is larger than one report's versions until the
+    final small aggregate.
+    """
+    reports = staged_plan(spark, source_dir, "reports")
+    deciding = reports.filter(F.col("status").isin("approve", "reject") & F.col("updated_at").isNotNull())
+    first = deciding.groupBy("id").agg(F.min("updated_at").alias("decided"))
+    at_first = (deciding.join(first, "id").filter(F.col("updated_at") == F.col("decided"))
+                .groupBy("id", "decided").agg(F.max(F.struct("province", "report_type")).alias("pt")))
+    created = reports.groupBy("id").agg(F.min("created_at").alias("created"))
+    timed = at_first.join(created, "id").filter(F.col("decided") >= F.col("created")).select(
+        F.col("pt.province").alias("province"), F.col("pt.report_type").alias("report_type"),
+        (F.timestamp_diff("MICROSECOND", F.col("created"), F.col("decided")) / F.lit(3.6e9)).alias("hours"))
+    return timed.groupBy("province", "report_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_decided"),
+        F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours"))
+
+
+REPORT_REVIEW_LATENCY_SQL = f"""
+WITH s AS {staged('reports')},
+ d AS (SELECT id, min(updated_at) AS decided FROM s
+       WHERE status IN ('approve', 'reject') AND updated_at IS NOT NULL GROUP BY id),
+ f AS (SELECT s.id, d.decided, arg_max(s.province, (s.province, s.report_type)) AS province,
+              arg_max(s.report_type, (s.province, s.report_type)) AS report_type
+       FROM s JOIN d ON s.id = d.id AND s.updated_at = d.decided
+       WHERE s.status IN ('approve', 'reject') GROUP BY s.id, d.decided),
+ c AS (SELECT id, min(created_at) AS created FROM s GROUP BY id),
+ t AS (SELECT f.province, f.report_type, date_diff('microsecond', c.created, f.decided) / 3600000000.0 AS h
+       FROM f JOIN c ON f.id = c.id WHERE f.decided >= c.created)
+SELECT province, report_type, count(*)::BIGINT AS n_decided, avg(h) AS mean_hours, max(h) AS max_hours
+FROM t GROUP BY province, report_type"""

@@ -354,3 +354,47 @@ WITH s AS {staged('reports')},
        FROM f JOIN c ON f.id = c.id WHERE f.decided >= c.created)
 SELECT province, report_type, count(*)::BIGINT AS n_decided, avg(h) AS mean_hours, max(h) AS max_hours
 FROM t GROUP BY province, report_type"""
+
+
+def challenge_completion_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staged challenge: where its attempts stand now.
+
+    Each attempt counts once, in its latest staged version (greatest update
+    time, ties by the greater row); only attempts on challenges that are
+    staged count. One row per challenge with at least one attempt:
+    attempts, in progress, done, accepted, rejected and awaiting review.
+    """
+    from sortlake.operators.latest import latest_versions
+
+    attempts = latest_versions(staged_plan(spark, source_dir, "user_task_challenges"), "id", "updated_at")
+    challenges = staged_plan(spark, source_dir, "task_challenges").select(
+        F.col("id").alias("task_challenge_id")).distinct()
+    a = attempts.join(challenges, "task_challenge_id")
+
+    def n(cond):
+        return F.count_if(cond).cast("bigint")
+
+    return a.groupBy(F.col("task_challenge_id").alias("challenge_id")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("attempts"),
+        n(F.col("status_progress") == "in progress").alias("in_progress"),
+        n(F.col("status_progress") == "done").alias("done"),
+        n(F.col("status_accept") == "accept").alias("accepted"),
+        n(F.col("status_accept") == "reject").alias("rejected"),
+        n(F.col("status_accept") == "need rivew").alias("pending"))
+
+
+_ATTEMPT_COLUMNS = ["id", "user_id", "task_challenge_id", "status_progress", "status_accept",
+                    "description_image", "point", "reason", "accepted_at", "created_at", "updated_at", "deleted_at"]
+
+CHALLENGE_COMPLETION_FUNNEL_SQL = f"""
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+             {', '.join(c + ' DESC NULLS LAST' for c in _ATTEMPT_COLUMNS)}) AS rn
+           FROM {staged('user_task_challenges')} WHERE id IS NOT NULL) WHERE rn = 1),
+ c AS (SELECT DISTINCT id FROM {staged('task_challenges')})
+SELECT a.task_challenge_id AS challenge_id, count(*)::BIGINT AS attempts,
+       count(*) FILTER (WHERE status_progress = 'in progress')::BIGINT AS in_progress,
+       count(*) FILTER (WHERE status_progress = 'done')::BIGINT AS done,
+       count(*) FILTER (WHERE status_accept = 'accept')::BIGINT AS accepted,
+       count(*) FILTER (WHERE status_accept = 'reject')::BIGINT AS rejected,
+       count(*) FILTER (WHERE status_accept = 'need rivew')::BIGINT AS pending
+FROM a JOIN c ON a.task_challenge_id = c.id GROUP BY a.task_challenge_id"""

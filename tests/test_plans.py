@@ -12,6 +12,7 @@ LAZY_JOBS = [
     dashboards.video_engagement, dashboards.article_engagement, dashboards.daily_activity,
     dashboards.user_activity_summary, dashboards.monthly_new_users, dashboards.report_geo_grid,
     dashboards.video_viewer_histogram, dashboards.material_mix_by_city,
+    dashboards.report_review_latency, dashboards.challenge_completion_funnel,
     quality.duplicate_report, quality.null_profile_raw, quality.null_profile_staged, quality.schema_profile_job,
     quality.preview_tables, quality.timestamp_rejects, quality.unknown_codes, quality.staging_rejects,
     quality.orphan_children,

@@ -36,6 +36,13 @@ def shared_dir(spark: SparkSession) -> str:
     ckpt = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if ckpt:
         return ckpt.rstrip("/") + "/sortlake-lake"
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session may keep its lake in a fresh local folder.
+        import tempfile
+
+        local = tempfile.mkdtemp(prefix="sortlake-lake-")
+        spark.conf.set(LAKE_DIR_KEY, local)
+        return local
     raise RuntimeError(
         f"set {LAKE_DIR_KEY} or {CHECKPOINT_DIR_KEY} to a folder on a shared file system"
     )

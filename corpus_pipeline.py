@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortlake.llm import contamination, language_id, mixing, token_store
+from sortlake.llm import contamination, jaccard_join, language_id, mixing, token_store
 from sortlake.llm.storage import stored
 
 
@@ -18,6 +18,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return language_id.keep_identified(docs, language_id.train(docs))
 
 
+def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return jaccard_join.keep_one_of_similar(docs)
+
+
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     return contamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -35,6 +40,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("language identification", identify_language),
+    ("near-copy removal", remove_near_copies),
     ("benchmark decontamination", decontaminate),
     ("source mixing", mix),
     ("token ids", encode),

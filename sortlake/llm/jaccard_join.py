@@ -20,7 +20,7 @@ enough of them. The coarsest choice that all sets of the band allow is taken.
 4. Each remaining set is compared with the set it shares most entries with, of
    those that come first in an entry. That joins large groups of near copies
    with one comparison for each set.
-5. Sets of different groups that share one of their rarest entries are
+5. Sets of different groups that share one of their rarest shingles are
    compared, which finds every link that is left.
 """
 
@@ -45,7 +45,8 @@ BAND_RATIO = 4
 #: Segments of a band as a multiple of its greatest size, from coarse to fine; at last every shingle is a segment.
 SEGMENT_SHARES = (2 / 3, 2.0, None)
 #: Packed entries in a bucket, and in a task's memory before they are sent.
-BUCKET_ENTRIES = 2_000_000
+BUCKET_ENTRIES = 100_000
+TASK_ENTRIES = 2_000_000
 #: Up to so many ids of documents are sent to all executors; more are joined.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -174,7 +175,7 @@ def _pack(entries_of: Callable[[np.ndarray], np.ndarray], buckets: int):
                 entries.append(own)
                 sets.append(np.full(len(own), key))
                 size += len(own)
-                if size >= BUCKET_ENTRIES:
+                if size >= TASK_ENTRIES:
                     yield _packed(np.concatenate(entries), np.concatenate(sets), buckets, salt)
                     entries, sets, size = [], [], 0
         if size:
@@ -277,19 +278,20 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
     links = stored(_similar(nearest, sets), "links")
     groups = connected(links)
 
-    placed = (entries.join(groups, entries["set"] == groups["node"], "left")
-              .select("entry", "set", F.coalesce("component", "set").alias("component")))
-    mixed = (placed.groupBy("entry").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
-                                         F.max("component").alias("high")).where("low < high").select("entry", "sets"))
+    placed = (sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+              .join(groups, sets["set"] == groups["node"], "left")
+              .select("shingle", "set", "n", F.coalesce("component", "set").alias("component")))
+    mixed = (placed.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
+                                           F.max("component").alias("high")).where("low < high").select("shingle", "sets"))
     by_set = Window.partitionBy("set")
-    rarest = stored(placed.join(mixed, "entry").join(some.select("set", "n"), "set")
-                    .withColumn("place", F.row_number().over(by_set.orderBy("sets", "entry")))
+    # Three quarters of a set's shingles are also in a similar set, so the two share one of their rarest.
+    rarest = stored(placed.join(mixed, "shingle")
+                    .withColumn("place", F.row_number().over(by_set.orderBy("sets", "shingle")))
                     .withColumn("shared", F.count("*").over(by_set))
-                    .where(F.col("place") <= F.col("shared") - _least_shared(F.col("n")) + 1)
-                    .select("entry", "set", "n", "component"), "rarest-entries")
-    side = lambda s: rarest.select("entry", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "component")))
-    pairs = (side("a").join(side("b"), "entry")
-             .where("set_a < set_b AND component_a != component_b AND 4 * least(n_a, n_b) >= 3 * greatest(n_a, n_b)")
+                    .where("4 * (shared - place + 1) >= 3 * n"), "rarest-shingles")
+    side = lambda s: rarest.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "shared", "component")))
+    pairs = (side("a").join(side("b"), "shingle")
+             .where("set_a < set_b AND component_a != component_b AND 7 * least(shared_a, shared_b) >= 3 * (n_a + n_b)")
              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
     return links.union(_similar(pairs, sets))
 

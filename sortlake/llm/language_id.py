@@ -130,8 +130,10 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ByteNetwork
     The sample is the ``max_rows`` rows with the smallest hash of their id,
     so reruns agree.
     """
-    rows = (labelled.where("lang IS NOT NULL AND length(text) > 0")
-            .select("lang", "text").orderBy(F.xxhash64(labelled["doc_id"]), "text").limit(max_rows).collect())
+    known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang", "text")
+    # Ids are sampled first, so that no task sends texts that are not learned from.
+    sample = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    rows = sorted(known.join(F.broadcast(sample), "doc_id").select("lang", "text").collect())
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})

@@ -46,7 +46,7 @@ BAND_RATIO = 4
 SEGMENT_SHARES = (2 / 3, 2.0, None)
 #: Packed entries in a bucket, and in a task's memory before they are sent.
 BUCKET_ENTRIES = 100_000
-TASK_ENTRIES = 2_000_000
+TASK_ENTRIES = 500_000
 #: Up to so many ids of documents are sent to all executors; more are joined.
 MAX_BROADCAST_IDS = 1_000_000
 

@@ -3,7 +3,7 @@
 An Arrow text column is one run of UTF-8 bytes with row offsets. Working on
 those bytes finds and hashes all words of many texts with a few array
 operations instead of one Python call for each word. Rows are handled in
-blocks of a few megabytes, so memory does not depend on the batch size.
+blocks of about a megabyte, so memory does not depend on the batch size.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
-_SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 

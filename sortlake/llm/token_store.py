@@ -12,8 +12,10 @@ ids, and where each plane begins, so a reader can fetch any chunk alone.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +32,9 @@ from sortlake.llm.textarrays import text_blocks
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 ID_BYTES = 4
-#: A worker forgets its words' ids when it knows so many.
+#: ASCII letters with at most one full stop or comma after them. Tokenizers that fold case encode the two apart.
+_PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
+#: So many words' ids are kept by a worker (about 60 MB).
 CACHED_WORDS = 300_000
 
 _CHUNK = pa.schema([("shard", pa.int32()), ("chunk", pa.int64()), ("n_documents", pa.int64()), ("n_ids", pa.int64()),
@@ -59,41 +63,54 @@ def unpack_ids(planes: bytes, starts: list[int]) -> np.ndarray:
 
 
 class WordTokens:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts word by word and remembers the ids of the first CACHED_WORDS words, the frequent ones among them.
 
-    That equals encoding whole texts for tokenizers that never join
-    characters across white space.
+    That equals encoding whole texts for tokenizers that fold case and never
+    join characters across white space, or letters with punctuation.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self.tokenizer, self.end_id = tokenizer, end_id
-        self._forget()
-
-    def _forget(self) -> None:
+        self.tokenizer = tokenizer
         #: Word to number; the number leads to the word's ids. ``None`` stands for the end of a document.
         self.numbers: dict[bytes | None, int] = {None: 0}
-        self.ids, self.starts = np.array([self.end_id], np.uint32), np.array([0, 1], np.int64)
+        self.ids, self.starts = np.array([end_id], np.uint32), np.array([0, 1], np.int64)
 
-    def _learn(self, words: list[bytes]) -> None:
-        own = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(own), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in own])])
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        # Many new words differ in a capital letter, a full stop or a comma only: each stem is encoded once.
+        parts = [_PLAIN.fullmatch(w) for w in words]
+        stems = [p[1].lower() if p else w for p, w in zip(parts, words, strict=True)]
+        new = list({*stems, b".", b","})
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        ids = dict(zip(new, (e.ids for e in encoded), strict=True))
+        return [ids[s] + ids[p[2]] if p and p[2] else ids[s] for p, s in zip(parts, stems, strict=True)]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and how many each text has."""
-        if len(self.numbers) > CACHED_WORDS:
-            self._forget()
         split = [[*t.split(), None] for t in texts]
         words = list(chain.from_iterable(split))
-        if new := set(words) - self.numbers.keys():
-            self._learn(sorted(new))
+        new = [w for w in set(words) if w not in self.numbers]
+        ids, starts = self.ids, self.starts
+        if new:
+            own = self._encode_words(new)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(own), np.uint32)])
+            starts = np.concatenate([starts, starts[-1] + np.cumsum([len(x) for x in own])])
         number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        start = self.starts[number]
-        size = self.starts[number + 1] - start
+        if len(self.numbers) <= CACHED_WORDS:
+            self.ids, self.starts = ids, starts
+        else:
+            for w in new:
+                del self.numbers[w]
+        size = starts[number + 1] - starts[number]
         done = np.concatenate(([0], np.cumsum(size)))
-        ids = self.ids[np.repeat(start - done[:-1], size) + np.arange(done[-1])]
-        return ids, np.diff(done[np.concatenate(([0], np.cumsum([len(s) for s in split])))])
+        out = ids[np.repeat(starts[number] - done[:-1], size) + np.arange(done[-1])]
+        return out, np.diff(done[np.concatenate(([0], np.cumsum([len(s) for s in split])))])
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(tokenizer: str, end_id: int) -> WordTokens:
+    """The encoder of this worker; its next tasks use the same."""
+    return WordTokens(Tokenizer.from_str(tokenizer), end_id)
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
@@ -109,7 +126,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokens = WordTokens(Tokenizer.from_str(sent.value), end_id)
+        tokens = _word_tokens(sent.value, end_id)
         shard, chunk = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids = [], [], []
 

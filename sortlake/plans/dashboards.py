@@ -299,17 +299,18 @@ def material_mix_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     mats = dimension_plan(spark, source_dir, "report_waste_materials").select(
         F.col("id").alias("mid"), "waste_material")
     rows = f.join(cities, "rid").join(mats, "mid")
-    counts = rows.groupBy("city", "waste_material").agg(F.count(F.lit(1)).alias("n_rows"))
+    # Re-extracted versions of a report or material repeat in the joins: each material row counts once.
+    counts = rows.groupBy("city", "waste_material").agg(F.count_distinct("mid").alias("n_rows"))
     total = Window.partitionBy("city")
     return counts.select("city", "waste_material", F.col("n_rows").cast("bigint").alias("n_rows"),
                          (F.col("n_rows") / F.sum("n_rows").over(total)).alias("share"))
 
 
 MATERIAL_MIX_BY_CITY_SQL = f"""
-WITH r AS (SELECT r.city, m.waste_material FROM {fact('fact_reporting')} f
+WITH r AS (SELECT r.city, m.waste_material, m.id FROM {fact('fact_reporting')} f
            JOIN {staged('reports')} r ON f.id = r.id
            JOIN {staged('report_waste_materials')} m ON f.report_waste_materials_id = m.id),
- c AS (SELECT city, waste_material, count(*) AS n_rows FROM r GROUP BY ALL)
+ c AS (SELECT city, waste_material, count(DISTINCT id) AS n_rows FROM r GROUP BY ALL)
 SELECT city, waste_material, n_rows::BIGINT AS n_rows, n_rows / sum(n_rows) OVER (PARTITION BY city) AS share
 FROM c"""
 
@@ -361,21 +362,21 @@ def challenge_completion_funnel(spark: SparkSession, source_dir: str) -> DataFra
 
     Each attempt counts once, in its latest staged version (greatest update
     time, ties by the greater row); only attempts on challenges that are
-    staged count. One row per challenge with at least one attempt:
+    staged count. One row per challenge, with zeros if nobody tried it:
     attempts, in progress, done, accepted, rejected and awaiting review.
     """
     from sortlake.operators.latest import latest_versions
 
     attempts = latest_versions(staged_plan(spark, source_dir, "user_task_challenges"), "id", "updated_at")
     challenges = staged_plan(spark, source_dir, "task_challenges").select(
-        F.col("id").alias("task_challenge_id")).distinct()
-    a = attempts.join(challenges, "task_challenge_id")
+        F.col("id").alias("task_challenge_id")).where("task_challenge_id IS NOT NULL").distinct()
+    a = challenges.join(attempts, "task_challenge_id", "left")
 
     def n(cond):
         return F.count_if(cond).cast("bigint")
 
     return a.groupBy(F.col("task_challenge_id").alias("challenge_id")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("attempts"),
+        F.count("id").cast("bigint").alias("attempts"),
         n(F.col("status_progress") == "in progress").alias("in_progress"),
         n(F.col("status_progress") == "done").alias("done"),
         n(F.col("status_accept") == "accept").alias("accepted"),
@@ -390,11 +391,11 @@ CHALLENGE_COMPLETION_FUNNEL_SQL = f"""
 WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
              {', '.join(c + ' DESC NULLS LAST' for c in _ATTEMPT_COLUMNS)}) AS rn
            FROM {staged('user_task_challenges')} WHERE id IS NOT NULL) WHERE rn = 1),
- c AS (SELECT DISTINCT id FROM {staged('task_challenges')})
-SELECT a.task_challenge_id AS challenge_id, count(*)::BIGINT AS attempts,
+ c AS (SELECT DISTINCT id FROM {staged('task_challenges')} WHERE id IS NOT NULL)
+SELECT c.id AS challenge_id, count(a.id)::BIGINT AS attempts,
        count(*) FILTER (WHERE status_progress = 'in progress')::BIGINT AS in_progress,
        count(*) FILTER (WHERE status_progress = 'done')::BIGINT AS done,
        count(*) FILTER (WHERE status_accept = 'accept')::BIGINT AS accepted,
        count(*) FILTER (WHERE status_accept = 'reject')::BIGINT AS rejected,
        count(*) FILTER (WHERE status_accept = 'need rivew')::BIGINT AS pending
-FROM a JOIN c ON a.task_challenge_id = c.id GROUP BY a.task_challenge_id"""
+FROM c LEFT JOIN a ON a.task_challenge_id = c.id GROUP BY c.id"""

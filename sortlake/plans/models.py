@@ -6,12 +6,14 @@ a report that was re-extracted several times counts once.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortlake.operators.latest import latest_versions
 from sortlake.operators.ml import approval_model, approval_scores, center_coordinates, location_clusters
 from sortlake.plans.staging import staged_plan
+from sortlake.sources.files import lake_for
 
 TEXT = ["title", "description"]
 CATEGORIES = ["report_type", "waste_type", "province"]
@@ -32,7 +34,10 @@ def report_triage_model(spark: SparkSession, source_dir: str) -> DataFrame:
     labeled = reports.filter(F.col("status").isin("approve", "reject")).withColumn(
         "label", (F.col("status") == "approve").cast("double"))
     pending = reports.filter(F.col("status") == "need review")
-    model = approval_model(labeled, TEXT, CATEGORIES, "latitude", "longitude")
+    path = lake_for(spark, source_dir).path("models", "report_triage")
+    approval_model(labeled, TEXT, CATEGORIES, "latitude", "longitude").write().overwrite().save(path)
+    # A fitted model holds its training summary, and with it the session; the stored one does not.
+    model = PipelineModel.load(path)
     scored = approval_scores(model, pending, TEXT, "latitude", "longitude")
     return scored.select("id", "report_type", "waste_type", "city", "province", "approval_probability")
 

@@ -18,7 +18,7 @@ from sortlake.operators.profile import duplicate_report as _duplicate_report
 from sortlake.operators.profile import null_profile, preview, schema_profile
 from sortlake.plans.sql_parts import cleaned, staged, ts, words
 from sortlake.plans.staging import cleaned_plan, staged_plans
-from sortlake.sources.files import read_source_table, read_source_tables
+from sortlake.sources.files import read_source_table, read_source_tables, read_stored_tables
 from sortlake.sources.schemas import APP_TABLES, RAW_SCHEMAS, TIME_COLUMNS, raw_schema
 
 
@@ -41,7 +41,7 @@ DUPLICATE_REPORT_SQL = " UNION ALL ".join(
 
 def null_profile_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls (and NaN doubles) per column of every raw app table."""
-    return null_profile(read_source_tables(spark, source_dir, APP_TABLES))
+    return null_profile(read_stored_tables(spark, source_dir, APP_TABLES))
 
 
 def null_profile_staged(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ PROFILED_TABLES = (*APP_TABLES, "text_lexicon")
 
 def schema_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Position, name, stored type, non-null and row count of every column."""
-    return schema_profile({t: read_source_table(spark, source_dir, t) for t in PROFILED_TABLES})
+    return schema_profile(read_stored_tables(spark, source_dir, PROFILED_TABLES))
 
 
 SCHEMA_PROFILE_SQL = " UNION ALL ".join(

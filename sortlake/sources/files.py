@@ -19,8 +19,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sortlake.sources.schemas import RAW_SCHEMAS, raw_schema
 
@@ -113,6 +112,11 @@ def read_source_table(spark: SparkSession, source_dir: str, table: str) -> DataF
     return spark.read.schema(raw_schema(table)).parquet(f"{source_dir}/{table}.parquet")
 
 
+def read_stored_tables(spark: SparkSession, source_dir: str, tables) -> dict[str, DataFrame]:
+    """App tables with the columns and types they are stored with, declared or not."""
+    return {t: spark.read.parquet(f"{source_dir}/{t}.parquet") for t in tables}
+
+
 def read_source_tables(spark: SparkSession, source_dir: str, tables) -> dict[str, DataFrame]:
     """Lazily read several app tables; nothing is scanned until an action."""
     return {t: read_source_table(spark, source_dir, t) for t in tables}
@@ -131,30 +135,17 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` and return how many rows were written.
+    """Replace the table at ``path`` and return how many rows it then holds.
 
-    The count is an ``observe`` metric of the write itself, so it costs no
-    second pass over the data.
+    The rows are counted in the stored table, which reads only the footers
+    of its Parquet files.
     """
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return observed_rows(obs, lambda: df.sparkSession.read.parquet(path).count())
-
-
-def observed_rows(obs: Observation, fallback) -> int:
-    """The ``rows`` metric of an observation; ``fallback()`` when the input had no partitions.
-
-    Spark reports no metric for an observed plan that ran no task (an empty
-    table read as zero partitions), so the count is then taken directly.
-    """
-    try:
-        return int(obs.get["rows"])
-    except Exception:
-        return int(fallback())
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def write_tables(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int = 8) -> dict[str, int]:
-    """Write several tables concurrently and return their written row counts.
+    """Write several tables concurrently and return the row counts of the stored tables.
 
     Independent writes share the cluster better than a serial loop; an error
     in any write is raised after the others finish.

@@ -27,9 +27,6 @@ from sortlake.plans.staging import RULES, stage_and_write
 from sortlake.sources.files import Lake, lake_for, read_source_table
 from sortlake.sources.schemas import raw_schema
 
-# Lateness the hourly report counts accept: rows up to 21 days behind the
-# newest row still count, with a day of margin.
-REPORT_LATENESS = "22 days"
 # Largest static video table (ids only) broadcast to the streaming fact join.
 MAX_BROADCAST_VIDEOS = 5_000_000
 # Fixed polarity bins of the live sentiment chart.
@@ -51,7 +48,8 @@ def _paths(lake: Lake, name: str) -> tuple[str, str]:
 
 def row_fingerprint(df: DataFrame) -> Column:
     """A 256-bit fingerprint of a whole row; nulls and empty strings differ."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), exact), 256)
 
 
 def staged_comment_stream(raw: DataFrame) -> DataFrame:
@@ -158,16 +156,11 @@ def hourly_report_counts_from(spark: SparkSession, landing_dir: str, lake: Lake,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     out, ckpt = _paths(lake, "hourly_report_counts")
     raw = raw_stream(spark, landing_dir, "reports", file_glob, max_files_per_trigger)
-    # Watermarks need an instant; the wall-clock hour read as UTC is one,
-    # whatever the session time zone.
-    t = F.col("t")
-    instant = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0),
-                               F.lit("UTC"))
-    hours = (raw.select("id", parse_timestamp("created_at").alias("t")).filter(t.isNotNull())
-             .select("id", F.date_trunc("hour", "t").cast("timestamp_ntz").alias("hour"), instant.alias("wm"))
-             .withWatermark("wm", REPORT_LATENESS)
-             .dropDuplicates(["id", "hour", "wm"]))
-    counts = hours.groupBy("hour", "wm").agg(F.count(F.lit(1)).alias("n_reports")).drop("wm")
+    # No watermark: one report with a date far ahead would make all later rows count as late.
+    hours = (raw.select("id", parse_timestamp("created_at").alias("t")).filter(F.col("t").isNotNull())
+             .select("id", F.date_trunc("hour", "t").cast("timestamp_ntz").alias("hour"))
+             .dropDuplicates(["id", "hour"]))
+    counts = hours.groupBy("hour").agg(F.count(F.lit(1)).alias("n_reports"))
     run_counter(counts, out, ckpt, "update")
     latest = latest_counts(spark, out, ["hour"], "n_reports", "hour timestamp_ntz, n_reports bigint")
     return latest.select(F.col("hour").alias("window_start"),
@@ -176,7 +169,7 @@ def hourly_report_counts_from(spark: SparkSession, landing_dir: str, lake: Lake,
 
 
 def stream_hourly_report_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly new-report counts from a stream of raw reports; rows up to 21 days late still count."""
+    """Hourly new-report counts from a stream of raw reports, however late they come."""
     return hourly_report_counts_from(spark, source_dir, lake_for(spark, source_dir))
 
 

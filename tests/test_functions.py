@@ -68,3 +68,8 @@ def test_tokens_and_possessive(spark):
     assert toks == ["Friend's", "café", "can't", "2024", "recycle_bins", "ADMIN'S"]
     stripped = spark.createDataFrame([(t,) for t in toks], "v string").select(strip_possessive("v")).collect()
     assert [r[0] for r in stripped] == ["Friend", "café", "can't", "2024", "recycle_bins", "ADMIN"]
+
+
+def test_time_text_with_a_line_end_is_no_time(spark):
+    times = spark.createDataFrame([("2024-01-05 10:00:00",), ("2024-01-05 10:00:00\n",), ("2024-01-05 10:00:00\r\n",)], "t string")
+    assert [r[0] is None for r in times.select(parse_timestamp("t")).collect()] == [False, True, True]

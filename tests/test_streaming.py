@@ -81,3 +81,20 @@ def test_counter_streams_equal_batch_counts(spark, lake):
     assert {r.term: r.n for r in terms.collect()} == {"good": 3, "not": 1, "bad": 2}
     bins = jobs.sentiment_counts_from(spark, landing, lex, lake, "*.parquet", max_files_per_trigger=1)
     assert [r.n for r in bins.orderBy("bin").collect()] == [1, 1, 0, 0, 1]
+
+
+def test_a_report_dated_far_ahead_makes_no_later_row_late(spark, tmp_path):
+    # Reports made up for the test: one with a wrong year lands before the others.
+    for i, created in enumerate(["2124-01-01 10:00:00", "2024-01-05 10:10:00", "2024-01-05 10:20:00"]):
+        row = spark.range(1).selectExpr(f"'RPT{i}' AS id", f"'{created}' AS created_at")
+        row.coalesce(1).write.parquet(str(tmp_path / "made" / str(i)))
+        part = next((tmp_path / "made" / str(i)).glob("part-*.parquet"))
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        (tmp_path / "landing" / f"reports-{i}.parquet").write_bytes(part.read_bytes())
+    counts = jobs.hourly_report_counts_from(spark, str(tmp_path / "landing"), Lake(str(tmp_path / "lake")), "reports-*.parquet", 1)
+    assert sorted(r.n_reports for r in counts.collect()) == [1, 2]
+
+
+def test_rows_a_microsecond_apart_have_their_own_fingerprint(spark):
+    times = spark.sql("SELECT explode(array(timestamp_ntz'2024-01-05 10:00:00.000001', timestamp_ntz'2024-01-05 10:00:00.000002')) AS t")
+    assert times.select(jobs.row_fingerprint(times)).distinct().count() == 2

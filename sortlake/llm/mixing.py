@@ -106,7 +106,8 @@ def mixed_documents(docs: DataFrame, **mixing) -> DataFrame:
     added = [c for c in ("size", "source_size", "target", "copies", "taken") if c in docs.columns]
     if added:
         raise ValueError(f"rename the columns {added} first; the mix uses these names")
-    return mix_sources(docs, **mixing).select("*", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    taken = mix_sources(docs, **mixing).where("copies > 0")
+    return taken.select("*", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ ids, and where each plane begins, so a reader can fetch any chunk alone.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,10 @@ from sortlake.llm.textarrays import text_blocks
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 ID_BYTES = 4
-#: ASCII letters with at most one full stop or comma after them. Tokenizers that fold case encode the two apart.
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
 #: So many words' ids are kept by a worker (about 60 MB).
 CACHED_WORDS = 300_000
+#: New words that the tokenizer gets as one text.
+JOINED_WORDS = 256
 
 _CHUNK = pa.schema([("shard", pa.int32()), ("chunk", pa.int64()), ("n_documents", pa.int64()), ("n_ids", pa.int64()),
                     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
@@ -62,49 +62,76 @@ def unpack_ids(planes: bytes, starts: list[int]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+def _runs(ids: np.ndarray, starts: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ids[starts[n]:starts[n + 1]] for each given n, one after another, and their sizes."""
+    size = starts[number + 1] - starts[number]
+    before = np.cumsum(size) - size
+    return ids[np.repeat(starts[number] - before, size) + np.arange(size.sum())], size
+
+
+def _starts(size: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(size)))
+
+
 class WordTokens:
     """Encodes texts word by word and remembers the ids of the first CACHED_WORDS words, the frequent ones among them.
 
-    That equals encoding whole texts for tokenizers that fold case and never
-    join characters across white space, or letters with punctuation.
+    That equals encoding whole texts for tokenizers that fold case, never
+    join characters across white space, or letters with punctuation, and have
+    an id for the digit 0 that stands for nothing else.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         self.tokenizer = tokenizer
+        self.zero = tokenizer.encode("0", add_special_tokens=False).ids[0]
         #: Word to number; the number leads to the word's ids. ``None`` stands for the end of a document.
-        self.numbers: dict[bytes | None, int] = {None: 0}
+        self.numbers: defaultdict[bytes | None, int] = defaultdict(count(1).__next__, {None: 0})
         self.ids, self.starts = np.array([end_id], np.uint32), np.array([0, 1], np.int64)
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def _encode_joined(self, texts: list[str]) -> np.ndarray:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each word has."""
         # Many new words differ in a capital letter, a full stop or a comma only: each stem is encoded once.
-        parts = [_PLAIN.fullmatch(w) for w in words]
-        stems = [p[1].lower() if p else w for p, w in zip(parts, words, strict=True)]
-        new = list({*stems, b".", b","})
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        ids = dict(zip(new, (e.ids for e in encoded), strict=True))
-        return [ids[s] + ids[p[2]] if p and p[2] else ids[s] for p, s in zip(parts, stems, strict=True)]
+        tails = [w[-1:] if w[-1] in b".," and w[:-1].isalpha() else b"" for w in words]
+        stems = [w[:-1] if t else w for w, t in zip(words, tails, strict=True)]
+        stems = [s.lower() if s.isalpha() else s for s in stems]
+        new = {*stems, b"", b".", b","}
+        # Words are encoded many at a time, with a 0 after each; those that hold a 0 themselves, one by one.
+        joined, alone = [s for s in new if b"0" not in s], [s for s in new if b"0" in s]
+        ids = self._encode_joined([b"".join(s + b" 0 " for s in joined[i : i + JOINED_WORDS]).decode()
+                                   for i in range(0, len(joined), JOINED_WORDS)])
+        size = np.diff(np.flatnonzero(ids == self.zero), prepend=-1) - 1
+        own = [e.ids for e in self.tokenizer.encode_batch_fast([s.decode() for s in alone], add_special_tokens=False)]
+        ids = np.concatenate([ids[ids != self.zero], np.fromiter(chain.from_iterable(own), np.uint32)])
+        starts = _starts(np.concatenate([size, np.array([len(x) for x in own], np.int64)]))
+        number = dict(zip(chain(joined, alone), range(len(new)), strict=True))
+        parts = np.empty((len(words), 2), np.int64)
+        parts[:, 0] = np.fromiter(map(number.__getitem__, stems), np.int64, len(words))
+        parts[:, 1] = np.fromiter(map(number.__getitem__, tails), np.int64, len(words))
+        ids, size = _runs(ids, starts, parts.reshape(-1))
+        return ids, size.reshape(-1, 2).sum(1)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with the end id, and how many each text has."""
         split = [[*t.split(), None] for t in texts]
         words = list(chain.from_iterable(split))
-        new = [w for w in set(words) if w not in self.numbers]
-        ids, starts = self.ids, self.starts
-        if new:
-            own = self._encode_words(new)
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            ids = np.concatenate([ids, np.fromiter(chain.from_iterable(own), np.uint32)])
-            starts = np.concatenate([starts, starts[-1] + np.cumsum([len(x) for x in own])])
+        known, ids, starts = len(self.numbers), self.ids, self.starts
         number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        new = [*islice(reversed(self.numbers), len(self.numbers) - known)][::-1]
+        if new:
+            own, size = self._encode_words(new)
+            ids, starts = np.concatenate([ids, own]), np.concatenate([starts, starts[-1] + np.cumsum(size)])
         if len(self.numbers) <= CACHED_WORDS:
             self.ids, self.starts = ids, starts
         else:
             for w in new:
                 del self.numbers[w]
-        size = starts[number + 1] - starts[number]
-        done = np.concatenate(([0], np.cumsum(size)))
-        out = ids[np.repeat(starts[number] - done[:-1], size) + np.arange(done[-1])]
-        return out, np.diff(done[np.concatenate(([0], np.cumsum([len(s) for s in split])))])
+            self.numbers.default_factory = count(known).__next__
+        out, size = _runs(ids, starts, number)
+        return out, np.diff(_starts(size)[_starts([len(s) for s in split])])
 
 
 @lru_cache(maxsize=1)

@@ -161,7 +161,7 @@ def test_mix_meets_its_targets(spark):
 
 def test_token_store_round_trip(spark):
     tokenizer = Tokenizer.from_file(token_store.word_tokenizer_file())
-    rows = [(9, "Hello, World. It's x.. y"), *((i, t) for i, t in ODD if i is not None and i != 4)]
+    rows = [(9, "Hello, World. It's x.. y"), (8, "10,000.5 a0 0 b0. <|endoftext|> <|ENDOFTEXT|> É. #a."), *((i, t) for i, t in ODD if i is not None and i != 4)]
     expected, start = [], 0
     for i, t in sorted(rows):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 2], "<u4")

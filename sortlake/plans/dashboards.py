@@ -5,7 +5,9 @@ one id can have several staged versions. Spark plans each distinct count
 as a two-level aggregation: rows are first reduced to distinct
 ``(group, id)`` pairs inside each partition and shuffled on both columns,
 so a hot group (one video with a tenth of all comments, one challenge with
-8% of attempts) never lands whole on one task.
+8% of attempts) never lands whole on one task. Repeated rows do not change
+such counts, so they start from the cleaned rows and read only the columns
+they count.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql.window import Window
 
 from sortlake.operators.histogram import histogram
 from sortlake.plans.sql_parts import fact, staged
-from sortlake.plans.staging import staged_plan
+from sortlake.plans.staging import cleaned_plan, staged_plan
 from sortlake.plans.warehouse import dimension_plan, fact_plan
 
 
@@ -63,17 +65,17 @@ GROUP BY d.waste_material"""
 
 def challenge_acceptance_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per challenge of the challenge fact: attempts, users and attempts per status."""
-    f = fact_plan(spark, source_dir, "fact_challange")
-    a = "user_task_challenges_id"
-
-    def by_status(s: str, alias: str):
-        return F.count_distinct(F.when(F.col("status_accept") == s, F.col(a))).cast("bigint").alias(alias)
-
-    return f.groupBy(F.col("id").alias("challenge_id")).agg(
-        _distinct(a, "attempts"), _distinct("user_id", "users"),
-        by_status("accept", "accepted"), by_status("reject", "rejected"),
-        by_status("need rivew", "pending"),
-    )
+    f = fact_plan(spark, source_dir, "fact_challange").withColumnsRenamed(
+        {"id": "challenge_id", "user_task_challenges_id": "attempt"})
+    statuses = {"accepted": "accept", "rejected": "reject", "pending": "need rivew"}
+    attempts = (f.where("attempt IS NOT NULL").groupBy("challenge_id", "attempt")
+                .agg(*[F.max(F.col("status_accept") == s).alias(name) for name, s in statuses.items()])
+                .groupBy("challenge_id")
+                .agg(F.count("attempt").alias("attempts"), *[F.count_if(F.col(name)).alias(name) for name in statuses]))
+    users = f.groupBy("challenge_id").agg(_distinct("user_id", "users"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return users.join(attempts, "challenge_id", "left").select(
+        "challenge_id", zero("attempts"), "users", *[zero(name) for name in statuses])
 
 
 CHALLENGE_ACCEPTANCE_SUMMARY_SQL = f"""
@@ -116,11 +118,10 @@ ORDER BY point DESC NULLS LAST, user_id LIMIT 10"""
 
 def video_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per staged video: greatest view count, comments and distinct commenters."""
-    videos = dimension_plan(spark, source_dir, "videos").groupBy(F.col("id").alias("video_id")).agg(
+    videos = cleaned_plan(spark, source_dir, "videos").groupBy(F.col("id").alias("video_id")).agg(
         F.max("viewer").alias("viewer"))
-    comments = fact_plan(spark, source_dir, "fact_videos_comment").groupBy(
-        F.col("id").alias("video_id")).agg(_distinct("videos_comments_id", "n_comments"),
-                                           _distinct("user_id", "n_commenters"))
+    comments = cleaned_plan(spark, source_dir, "comments").groupBy("video_id").agg(
+        _distinct("id", "n_comments"), _distinct("user_id", "n_commenters"))
     return videos.join(comments, "video_id", "left").select(
         "video_id", "viewer",
         F.coalesce("n_comments", F.lit(0)).cast("bigint").alias("n_comments"),
@@ -139,10 +140,9 @@ FROM v LEFT JOIN c USING (video_id)"""
 
 def article_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per staged article: comments and distinct commenters, zero when none."""
-    articles = dimension_plan(spark, source_dir, "articles").select(F.col("id").alias("article_id")).distinct()
-    comments = fact_plan(spark, source_dir, "fact_articles_comment").groupBy(
-        F.col("id").alias("article_id")).agg(_distinct("article_comments_id", "n_comments"),
-                                             _distinct("user_id", "n_commenters"))
+    articles = cleaned_plan(spark, source_dir, "articles").select(F.col("id").alias("article_id")).distinct()
+    comments = cleaned_plan(spark, source_dir, "article_comments").groupBy("article_id").agg(
+        _distinct("id", "n_comments"), _distinct("user_id", "n_commenters"))
     return articles.join(comments, "article_id", "left").select(
         "article_id",
         F.coalesce("n_comments", F.lit(0)).cast("bigint").alias("n_comments"),
@@ -169,7 +169,7 @@ ACTIVITY_SOURCES = (
 def daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct new reports, attempts, video and article comments per creation day."""
     parts = [
-        staged_plan(spark, source_dir, t).filter(F.col("created_at").isNotNull()).select(
+        cleaned_plan(spark, source_dir, t).filter(F.col("created_at").isNotNull()).select(
             F.to_date("created_at").alias("day"), F.lit(name).alias("kind"),
             F.col("id").cast("string").alias("id"))
         for t, name in ACTIVITY_SOURCES

@@ -80,11 +80,12 @@ def incremental_extract_comments(spark: SparkSession, source_dir: str,
                                  start: dt.datetime = EPOCH) -> DataFrame:
     """Comment rows changed after ``start``, extracted incrementally with a stored watermark.
 
-    The stored watermark is reset to ``start`` first; the result is every
-    landed row, raw columns unchanged.
+    Each ``start`` has its own watermark and landed rows. A further call
+    extracts only what changed since the last one; the result is every row
+    landed for that ``start``, raw columns unchanged.
     """
     lake = lake_for(spark, source_dir)
-    store_watermark(spark, lake, "comments", start)
+    name = f"comments_since_{start:%Y%m%dT%H%M%S%f}"
     comments = read_source_table(spark, source_dir, "comments")
-    extract_changed(spark, comments, lake, "comments", start)
-    return changed_rows(spark, lake, "comments", raw_schema("comments"))
+    extract_changed(spark, comments, lake, name, start)
+    return changed_rows(spark, lake, name, comments.schema)

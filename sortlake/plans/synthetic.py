@@ -235,31 +235,26 @@ def synth_task_challange(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dimension_job(spark, source_dir, "task_challenges", "task_challange")
 
 
-def _fact_job(spark: SparkSession, source_dir: str, name: str, fact_source: str,
-              dim_sources: dict[str, str]) -> DataFrame:
+def _fact_job(spark: SparkSession, source_dir: str, name: str, fact_source: str) -> DataFrame:
+    """As many rows as the source table; the keys are those of the dimensions that ``synth_warehouse`` writes."""
     n, _ = _size_and_as_of(spark, source_dir, fact_source)
-    sizes = {d: _size_and_as_of(spark, source_dir, s)[0] for d, s in dim_sources.items()}
-    return fact(spark, name, n, sizes, SEED)
+    dimension_rows, _ = _size_and_as_of(spark, source_dir, "reports")
+    return fact(spark, name, n, dict.fromkeys(DIMENSIONS, dimension_rows), SEED)
 
 
 def synth_fact_reporting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generated reporting fact, one row per source material row."""
-    return _fact_job(spark, source_dir, "fact_reporting", "report_waste_materials", {
-        "users": "users", "reports": "reports", "waste_materials": "waste_materials",
-        "location_reports": "reports"})
+    return _fact_job(spark, source_dir, "fact_reporting", "report_waste_materials")
 
 
 def synth_fact_challange(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generated challenge fact, one row per source attempt."""
-    return _fact_job(spark, source_dir, "fact_challange", "user_task_challenges", {
-        "users": "users", "task_users_challange": "user_task_challenges", "task_steps": "task_challenges",
-        "task_challange": "task_challenges", "admins": "achievements"})
+    return _fact_job(spark, source_dir, "fact_challange", "user_task_challenges")
 
 
 def synth_fact_conten(spark: SparkSession, source_dir: str) -> DataFrame:
     """Generated content fact, one row per source video."""
-    return _fact_job(spark, source_dir, "fact_conten", "videos", {
-        "contents": "articles", "categories": "waste_materials", "admins": "achievements"})
+    return _fact_job(spark, source_dir, "fact_conten", "videos")
 
 
 def synth_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortlake.sources.schemas import RAW_SCHEMAS, raw_schema
 
@@ -108,8 +109,19 @@ def lake_for(spark: SparkSession, source: str) -> Lake:
 
 
 def read_source_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one app table of a Parquet source folder with its declared schema."""
-    return spark.read.schema(raw_schema(table)).parquet(f"{source_dir}/{table}.parquet")
+    """Read one app table of a Parquet source folder; see :func:`read_app_table`."""
+    return read_app_table(spark, f"{source_dir}/{table}.parquet", table)
+
+
+def read_app_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The declared columns that a stored app table has, in their declared types.
+
+    A column that the source does not have stays absent, so no rule applies
+    to it; times that a database stores as such become text.
+    """
+    stored = spark.read.parquet(path)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                           for f in raw_schema(table) if f.name in stored.columns])
 
 
 def read_stored_tables(spark: SparkSession, source_dir: str, tables) -> dict[str, DataFrame]:

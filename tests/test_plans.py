@@ -53,3 +53,8 @@ def test_fact_plan_scans_prune_columns(spark, fact):
     plan = physical_plan(spark, warehouse.fact_plan(spark, data_dir("sf0.001"), fact))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
     assert "ReadSchema" in plan
+
+
+@pytest.mark.parametrize("job", [dashboards.video_engagement, dashboards.article_engagement, dashboards.daily_activity])
+def test_counts_do_not_read_comment_texts(spark, job):
+    assert "comment:string" not in physical_plan(spark, job(spark, data_dir("sf0.001")))

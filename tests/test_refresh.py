@@ -1,8 +1,16 @@
+import datetime as dt
 import os
 import tempfile
+import uuid
 
-from sortlake.plans import refresh
-from sortlake.sources.files import lake_for
+import duckdb
+from pyspark.sql import functions as F
+
+from sortlake.functions.timestamps import parse_timestamp
+from sortlake.plans import refresh, staging
+from sortlake.plans.interchange import incremental_extract_comments
+from sortlake.sources.files import Lake, lake_for
+from sortlake.sources.jdbc import text_key_slices
 from sortlake.sources.schemas import APP_TABLES, raw_schema
 from tests.helpers import data_dir
 
@@ -31,3 +39,60 @@ def test_refresh_twice_gives_same_counts(spark):
     for layer, _, _ in first:
         layers[layer] = layers.get(layer, 0) + 1
     assert layers == {"raw": 11, "staged": 11, "archive": 11, "warehouse": 13}
+
+
+def _copy_of_source(spark, **changed):
+    """A small source folder in which some tables are changed."""
+    src = tempfile.mkdtemp(prefix="changed-source-")
+    for t in APP_TABLES:
+        df = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet"))
+        changed.get(t, lambda same: same)(df).write.parquet(os.path.join(src, f"{t}.parquet"))
+    return src
+
+
+def test_absent_and_typed_columns_of_the_source(spark):
+    src = _copy_of_source(
+        spark, reports=lambda df: df.drop("title"),
+        videos=lambda df: df.withColumn("created_at", F.lit("2024-01-05 10:00:00").cast("timestamp_ntz")))
+    reports = staging.staged_plan(spark, src, "reports")
+    assert "title" not in reports.columns
+    assert reports.count() == spark.read.parquet(f"{src}/reports.parquet").distinct().count()
+    times = staging.staged_plan(spark, src, "videos").select("created_at").distinct().collect()
+    assert [r.created_at for r in times] == [dt.datetime(2024, 1, 5, 10)]
+
+
+def test_refresh_from_a_database_equals_one_from_files(spark):
+    src, date = data_dir("sf0.001"), dt.date(2024, 7, 1)
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    for t in APP_TABLES:
+        df = spark.read.parquet(os.path.join(src, f"{t}.parquet"))
+        df.write.format("jdbc").options(url=url, dbtable=t.upper(), **driver).save()
+    root = tempfile.mkdtemp(prefix="refresh-")
+    found = refresh.refresh_from_database(
+        spark, url, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", date, Lake(f"{root}/database"),
+        "from_database", driver, rows_per_slice=50, key_tail_sql="CAST(SUBSTR({k}, LENGTH({k}), 1) AS VARCHAR(1))")
+    expected = refresh.run_refresh(spark, src, date, Lake(f"{root}/files"), "from_files")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    facts = [spark.table(f"{db}.fact_reporting") for db in ("from_database", "from_files")]
+    assert facts[0].exceptAll(facts[1]).isEmpty() and facts[1].exceptAll(facts[0]).isEmpty()
+
+
+def test_each_text_key_is_in_one_slice_whatever_its_case():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (k VARCHAR COLLATE NOCASE)")
+    con.execute("INSERT INTO t VALUES ('xa'), ('xA'), ('xF'), ('x9'), ('xz'), ('xZ'), (''), (NULL), ('x-')")
+    hits = " + ".join(f"CASE WHEN {s} THEN 1 ELSE 0 END" for s in text_key_slices("k"))
+    assert con.execute(f"SELECT count(*), min({hits}), max({hits}) FROM t").fetchone() == (9, 1, 1)
+
+
+def test_incremental_extract_of_two_starts_and_a_second_call(spark):
+    src = _copy_of_source(spark)
+    raw = spark.read.parquet(f"{src}/comments.parquet").withColumn("t", parse_timestamp("updated_at"))
+    for start in (dt.datetime(1970, 1, 1), dt.datetime(2024, 5, 1), dt.datetime(1970, 1, 1)):
+        assert incremental_extract_comments(spark, src, start).count() == raw.where(F.col("t") > F.lit(start)).count()
+    # A comment made up for the test, newer than all others.
+    newer = raw.drop("t").limit(1).withColumn("updated_at", F.lit("2200-01-01 00:00:00"))
+    newer.write.mode("append").parquet(f"{src}/comments.parquet")
+    n = raw.where("t IS NOT NULL").count()
+    assert incremental_extract_comments(spark, src).count() == n + 1

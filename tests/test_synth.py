@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortlake.plans import synthetic as S
+from sortlake.sources.files import lake_for
+from tests.helpers import data_dir
 
 AS_OF = dt.datetime(2024, 7, 6, 12, 0, 0)
 
@@ -59,3 +61,14 @@ def test_fact_sampling_is_uniform(spark):
     f = S.fact(spark, "fact_conten", 40000, sizes, 11)
     counts = [r["count"] for r in f.groupBy("admins_id").count().collect()]
     assert len(counts) == 4 and max(counts) - min(counts) < 800
+
+
+def test_fact_jobs_draw_keys_of_the_written_dimensions(spark):
+    src = data_dir("sf0.001")
+    S.synth_warehouse(spark, src)
+    root = lake_for(spark, src).path("synthetic")
+    for name, (keys, _) in S.FACT_KEYS.items():
+        rows = getattr(S, f"synth_{name}")(spark, src)
+        for key, dimension in keys:
+            ids = spark.read.parquet(f"{root}/{dimension}").select(F.col("id").alias(key))
+            assert rows.join(ids, key, "left_anti").isEmpty(), (name, key)

@@ -21,7 +21,8 @@ enough of them. The coarsest choice that all sets of the band allow is taken.
    those that come first in an entry. That joins large groups of near copies
    with one comparison for each set.
 5. Sets of different groups that share one of their rarest shingles are
-   compared, which finds every link that is left.
+   compared, if their places there leave enough others to share. That finds
+   every link that is left.
 """
 
 from __future__ import annotations
@@ -289,9 +290,11 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
                     .withColumn("place", F.row_number().over(by_set.orderBy("sets", "shingle")))
                     .withColumn("shared", F.count("*").over(by_set))
                     .where("4 * (shared - place + 1) >= 3 * n"), "rarest-shingles")
-    side = lambda s: rarest.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "shared", "component")))
+    # From the first shingle that two similar sets share, in this order, both have all that they share still ahead.
+    rarest = rarest.withColumn("left", F.col("shared") - F.col("place") + 1)
+    side = lambda s: rarest.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "left", "component")))
     pairs = (side("a").join(side("b"), "shingle")
-             .where("set_a < set_b AND component_a != component_b AND 7 * least(shared_a, shared_b) >= 3 * (n_a + n_b)")
+             .where("set_a < set_b AND component_a != component_b AND 7 * least(left_a, left_b) >= 3 * (n_a + n_b)")
              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
     return links.union(_similar(pairs, sets))
 

@@ -7,6 +7,8 @@ a digit are variable from the start. A leaf's first line is its template.
 Lines that agree with it in half of their parts or more belong to it, and
 where they differ it has variable fields; the others get the next template.
 A template in several documents keeps its lines in the first of them only.
+A line that repeats another word for word needs no template: it stays in the
+first document that holds it, even if there are only two.
 
 All steps are DataFrame operations. A line is at most eight hashes of its
 parts, so no text is shuffled to compare lines.
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sortlake.llm.storage import stored
 
-#: A template in fewer documents is no boilerplate.
+#: A template with variable fields in fewer documents is no boilerplate.
 MIN_DOCUMENTS = 3
 #: Shorter lines say too little to be a template.
 MIN_WORDS = 3
@@ -34,15 +36,18 @@ _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """``doc_id, version, line, leaf, parts`` for each line of enough words."""
+    """``doc_id, version, line, leaf, wording, parts`` for each line of enough words; ``wording`` is a hash of all of them."""
+    parted = lambda text: F.filter(F.split(text, _SPACE), lambda w: w != "")
     masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", _WITH_DIGIT, "<*>")).otherwise(F.col("raw"))
     part = "transform(sequence(0, least({p}, n) - 1), i -> hash(slice(words, int(i * n / least({p}, n)) + 1, " \
            "int((i + 1) * n / least({p}, n)) - int(i * n / least({p}, n)))))"
     return (texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-            .withColumn("words", F.filter(F.split(masked, _SPACE), lambda w: w != ""))
+            .withColumn("words", parted(masked))
             .withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
             .select("doc_id", "version", "line", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+                    F.when(F.col("raw").rlike("[0-9]"), F.xxhash64(parted(F.col("raw")))).otherwise(F.xxhash64("words"))
+                    .alias("wording"),
                     F.expr(part.format(p=PARTS)).alias("parts")))
 
 
@@ -69,9 +74,10 @@ def line_templates(lines: DataFrame) -> DataFrame:
 def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``doc_id, text, dropped_lines`` for each row of ``docs`` (``doc_id, text``; other columns are ignored).
 
-    A line goes if its template is in ``min_documents`` documents or more and
-    one of them has a smaller id. Rows with the same id count as one
-    document. Null texts stay null; rows without an id stay as they are.
+    A line goes if a document with a smaller id has a line of the same words,
+    or if its template is in ``min_documents`` documents or more and one of
+    them has a smaller id. Rows with the same id count as one document. Null
+    texts stay null; rows without an id stay as they are.
     """
     texts = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
              .withColumn("version", F.xxhash64("text")))
@@ -82,7 +88,11 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     common = (found.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
               .groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
               .where(F.col("documents") >= min_documents))
-    gone = (found.join(common, ["leaf", "template"]).where("doc_id > keeper")
+    copied = (found.groupBy("leaf", "wording").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+              .where("keeper < last").drop("last"))
+    later = lambda keepers, key: (found.join(keepers, ["leaf", key]).where("doc_id > keeper")
+                                  .select("doc_id", "version", "line"))
+    gone = (later(common, "template").union(later(copied, "wording"))
             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     return (texts.join(gone, ["doc_id", "version"], "left")

@@ -58,6 +58,13 @@ def test_lines_of_a_template_stay_in_the_first_document(spark):
     assert all(found[i].text == rows[i][1].split("\n")[0] and found[i].dropped_lines == 1 for i in range(1, 5))
 
 
+def test_a_line_copied_once_stays_in_the_first_document(spark):
+    rows = [(1, "All rights are reserved by 12 owners\nSeen by 3 people"), (2, "Its own\nAll  rights are reserved by 12 owners"),
+            (3, "Seen by 4 people")]
+    found = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_template_lines(frame(spark, rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("Its own", 1), 3: (rows[2][1], 0)}
+
+
 def test_copied_passages_are_removed_wherever_they_stand(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(5000)]

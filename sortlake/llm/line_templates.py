@@ -5,7 +5,9 @@ small changes: a name, a date, a number. As in log parsing, a tree of fixed
 depth sorts lines by their number of words and their first words; words with
 a digit are variable from the start. A leaf's first line is its template.
 Lines that agree with it in half of their parts or more belong to it, and
-where they differ it has variable fields; the others get the next template.
+where they differ it has variable fields; the first of the others is the next
+template, until every line has one. Lines agree if they share a choice of half
+of their parts, so all templates are found by grouping, many in each round.
 A template in several documents keeps its lines in the first of them only.
 A line that repeats another word for word needs no template: it stays in the
 first document that holds it, even if there are only two.
@@ -16,6 +18,8 @@ parts, so no text is shuffled to compare lines.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,15 +32,15 @@ MIN_WORDS = 3
 LEADING_WORDS = 3
 PARTS = 8
 MIN_AGREEMENT = 0.5
-#: Generalised templates of a leaf; lines unlike all of them are templates without variable fields.
-TEMPLATES_PER_LEAF = 2
 
+#: How many of a line's parts lie within its leading words.
+_SAME_PARTS = f"int(ceil({LEADING_WORDS + 1} * size(parts) / n) - 1)"
 _SPACE = r"[\x20\x09-\x0D]+"
 _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """``doc_id, version, line, leaf, wording, parts`` for each line of enough words; ``wording`` is a hash of all of them."""
+    """``doc_id, version, line, n, leaf, wording, parts`` for each line of n words; ``wording`` is a hash of all of them."""
     parted = lambda text: F.filter(F.split(text, _SPACE), lambda w: w != "")
     masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", _WITH_DIGIT, "<*>")).otherwise(F.col("raw"))
     part = "transform(sequence(0, least({p}, n) - 1), i -> hash(slice(words, int(i * n / least({p}, n)) + 1, " \
@@ -45,30 +49,46 @@ def _lines(texts: DataFrame) -> DataFrame:
             .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
             .withColumn("words", parted(masked))
             .withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
-            .select("doc_id", "version", "line", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+            .select("doc_id", "version", "line", "n", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
                     F.when(F.col("raw").rlike("[0-9]"), F.xxhash64(parted(F.col("raw")))).otherwise(F.xxhash64("words"))
                     .alias("wording"),
                     F.expr(part.format(p=PARTS)).alias("parts")))
 
 
-def _agrees(first: str) -> Column:
-    """Whether enough parts of a line equal those of a leaf's line; lines of one leaf have as many parts."""
-    equal = F.size(F.filter(F.zip_with("parts", first, lambda a, b: a == b), lambda same: same))
-    return F.coalesce(equal >= F.size("parts") * MIN_AGREEMENT, F.lit(False))
+def _halves() -> Column:
+    """Hashes of all choices of half of a line's parts.
+
+    The parts within the leading words are the same in the whole leaf, so every choice has them.
+    """
+    return F.expr(f"""
+        transform(
+            filter(sequence(0, shiftleft(1, size(parts)) - 1), bits ->
+                bit_count(bits) = greatest(ceil(size(parts) * {MIN_AGREEMENT}), {_SAME_PARTS})
+                AND bits & (shiftleft(1, {_SAME_PARTS}) - 1) = shiftleft(1, {_SAME_PARTS}) - 1),
+            bits -> xxhash64(bits, filter(parts, (part, place) -> shiftright(bits, place) & 1 = 1)))""")
 
 
 def line_templates(lines: DataFrame) -> DataFrame:
-    """Add ``template`` to lines as :func:`_lines` makes them: one number for each template of a leaf."""
-    rest = F.xxhash64("parts")
-    found = lines.withColumn("template", F.lit(None).cast("bigint"))
-    for number in range(TEMPLATES_PER_LEAF):
-        first = (found.where("template IS NULL").groupBy("leaf")
-                 .agg(F.min(F.struct("doc_id", "version", "line", "parts"))["parts"].alias("first")))
-        found = (found.join(first, "leaf", "left")
-                 .withColumn("template", F.when(F.col("template").isNotNull(), F.col("template"))
-                             .when(_agrees("first"), F.lit(number)))
-                 .drop("first"))
-    return found.withColumn("template", F.coalesce("template", rest))
+    """``leaf, parts, template``: the first line of the template that lines as :func:`_lines` makes them follow."""
+    forms = stored(lines.groupBy("leaf", "n", "parts").agg(F.min(F.struct("doc_id", "version", "line")).alias("form")), "forms")
+    halves = forms.select("leaf", "form", F.explode(_halves()).alias("half"))
+    shared = halves.groupBy("leaf", "half").agg(F.count("*").alias("forms")).where("forms > 1").drop("forms")
+    halves = stored(halves.join(shared, ["leaf", "half"]), "halves")
+
+    # A form that agrees with no earlier one is a template; forms that agree with it are none, and the rest go on.
+    firsts, left = [], halves
+    while not left.isEmpty():
+        lowest = left.groupBy("leaf", "half").agg(F.min("form").alias("low"))
+        first = stored(left.join(lowest, ["leaf", "half"]).groupBy("form").agg(F.min("low").alias("low"))
+                       .where("low = form").select("form"), "templates")
+        firsts.append(first)
+        taken = left.join(left.join(first, "form").select("leaf", "half"), ["leaf", "half"]).select("form").distinct()
+        left = stored(left.join(taken, "form", "left_anti"), "halves")
+    if not firsts:
+        return forms.select("leaf", "parts", F.col("form").alias("template"))
+    of_half = halves.join(reduce(DataFrame.union, firsts), "form").select("leaf", "half", F.col("form").alias("template"))
+    found = halves.join(of_half, ["leaf", "half"]).groupBy("form").agg(F.min("template").alias("template"))
+    return forms.join(found, "form", "left").select("leaf", "parts", F.coalesce("template", "form").alias("template"))
 
 
 def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -84,15 +104,19 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     lines = _lines(texts)
     shared = (lines.groupBy("leaf").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("leaf"))
-    found = stored(line_templates(stored(lines.join(shared, "leaf"), "shared-lines")), "line-templates")
-    common = (found.groupBy("leaf", "template", "doc_id").agg(F.lit(1).alias("one"))
-              .groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
+    found = stored(lines.join(shared, "leaf"), "shared-lines")
+    enough = (found.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("documents"))
+              .where(F.col("documents") >= min_documents).select("leaf"))
+    open_lines = stored(found.join(enough, "leaf"), "open-lines")
+    used = stored(open_lines.join(line_templates(open_lines), ["leaf", "parts"])
+                  .select("doc_id", "version", "line", "template"), "line-templates")
+    common = (used.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
+              .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
               .where(F.col("documents") >= min_documents))
     copied = (found.groupBy("leaf", "wording").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
               .where("keeper < last").drop("last"))
-    later = lambda keepers, key: (found.join(keepers, ["leaf", key]).where("doc_id > keeper")
-                                  .select("doc_id", "version", "line"))
-    gone = (later(common, "template").union(later(copied, "wording"))
+    gone = (used.join(common, "template").where("doc_id > keeper").select("doc_id", "version", "line")
+            .union(found.join(copied, ["leaf", "wording"]).where("doc_id > keeper").select("doc_id", "version", "line"))
             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     return (texts.join(gone, ["doc_id", "version"], "left")

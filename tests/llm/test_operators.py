@@ -65,6 +65,14 @@ def test_a_line_copied_once_stays_in_the_first_document(spark):
     assert found == {1: (rows[0][1], 0), 2: ("Its own", 1), 3: (rows[2][1], 0)}
 
 
+def test_a_template_is_found_after_many_other_lines_with_its_first_words(spark):
+    rng = random.Random(6)
+    prose = [(i, " ".join(["This page was", *("".join(rng.choices("abcdefghij", k=6)) for _ in range(9))])) for i in range(30)]
+    rows = prose + [(30 + i, f"This page was written by {name} for all the readers here") for i, name in enumerate(("Ann", "Bo", "Cy", "Di"))]
+    found = {r.doc_id: r.dropped_lines for r in line_templates.drop_template_lines(frame(spark, rows)).collect()}
+    assert found == {i: int(i > 30) for i, _ in rows}
+
+
 def test_copied_passages_are_removed_wherever_they_stand(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(5000)]

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sortlake.llm.textarrays import text_blocks
 
@@ -127,13 +128,19 @@ class ByteNetwork:
 def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ByteNetwork | None:
     """Fit a network to a table ``doc_id, text, lang``; None if no row has both a text and a language.
 
-    The sample is the ``max_rows`` rows with the smallest hash of their id,
-    so reruns agree.
+    The sample is ``max_rows`` rows, as evenly from all languages as their
+    numbers allow, so that rare languages are learned too. Within a language
+    the smallest hashes of the ids are taken, so reruns agree.
     """
     known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang", "text")
     # Ids are sampled first, so that no task sends texts that are not learned from.
-    sample = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = sorted(known.join(F.broadcast(sample), "doc_id").select("lang", "text").collect())
+    ids = known.where("doc_id IS NOT NULL").select("doc_id", "lang").distinct().withColumn("part", F.spark_partition_id())
+    place = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    # Each part's first ids come first, so that no task sorts all ids of a frequent language.
+    sample = (ids.withColumn("place", place("lang", "part")).where(F.col("place") <= max_rows)
+              .withColumn("place", place("lang")).orderBy("place", F.xxhash64("doc_id"), "doc_id", "lang").limit(max_rows)
+              .select("doc_id", "lang"))
+    rows = sorted(known.join(F.broadcast(sample), ["doc_id", "lang"]).select("lang", "text").collect())
     if not rows:
         return None
     languages = sorted({r["lang"] for r in rows})

@@ -161,6 +161,12 @@ def test_language_of_held_out_texts(spark):
     assert all(r.lang_pred == rows[r.doc_id][2] and 0.5 < r.score <= 1 for r in found)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, "some text", "rare" if i == 700 else f"frequent{i % 2}") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train(docs, max_rows=20).languages == ["frequent0", "frequent1", "rare"]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(1, 30), f"s{i % 5}") for i in range(3000)]

@@ -1,7 +1,9 @@
 """Remove passages that an earlier document already holds.
 
 Texts are cut into chunks where their content says so: a gear hash rolls over
-the bytes, and a chunk ends at white space where the hash is small. The hash depends on the last sixteen bytes only, so an insertion moves
+the bytes, and a chunk ends at white space where the hash is small. Where there
+has been no white space for a while, as in Chinese or Thai, it can end after any
+character. The hash depends on the last sixteen bytes only, so an insertion moves
 no cut beyond the next one, and a copied passage falls into the same chunks
 wherever it stands. Chunks are known by a 96-bit digest; the document with the
 smallest id keeps a chunk. Elsewhere a run of repeated chunks is removed if it
@@ -21,6 +23,8 @@ from sortlake.llm.textarrays import Block, mix, text_blocks
 
 #: One white space in so many ends a chunk.
 SPACES_PER_CHUNK = 6
+#: After so many bytes without white space, one character in so many ends a chunk.
+UNSPACED_BYTES, CHARACTERS_PER_CHUNK = 48, 12
 #: A chunk without a cut ends after so many bytes.
 MAX_CHUNK = 4096
 #: Shorter runs of repeated chunks stay.
@@ -38,7 +42,14 @@ def _cuts(block: Block) -> np.ndarray:
         longer = gear.copy()
         longer[shift:] += gear[:-shift] << np.uint16(shift)
         gear = longer
-    cut = np.flatnonzero(_SPACE[data] & (gear < 65536 // SPACES_PER_CHUNK))
+    space = _SPACE[data]
+    ends = space & (gear < 65536 // SPACES_PER_CHUNK)
+    border = np.unique(np.concatenate((np.flatnonzero(space) + 1, offsets)))
+    for run in np.flatnonzero(np.diff(border) > UNSPACED_BYTES):
+        own = slice(border[run] + UNSPACED_BYTES - 1, border[run + 1])
+        last = np.append(data[own][1:] & 0xC0 != 0x80, True)
+        ends[own] |= last & (gear[own] < 65536 // CHARACTERS_PER_CHUNK)
+    cut = np.flatnonzero(ends)
     # The hash of a text's first bytes would depend on the text before it.
     cut = cut[cut - offsets[np.searchsorted(offsets, cut, side="right") - 1] >= 16] + 1
     cut = np.unique(np.concatenate((cut, offsets)))

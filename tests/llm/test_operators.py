@@ -84,6 +84,18 @@ def test_copied_passages_are_removed_wherever_they_stand(spark):
     assert sum(found[i].removed_bytes > 100 for i in range(40, 80)) >= 38
 
 
+def test_copied_passages_without_white_space_are_removed(spark):
+    rng = random.Random(7)
+    some = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA6)) for _ in range(n))
+    passages = [some(200) for _ in range(10)]
+    rows = [(i, some(40 + i) + passages[i % 10] + some(50)) for i in range(20)]
+    rows.append((20, rows[3][1]))
+    found = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(frame(spark, rows)).collect()}
+    assert all(found[i].text == rows[i][1] for i in range(10))
+    assert all(found[i].removed_bytes > 300 and "\ufffd" not in found[i].text for i in range(10, 20))
+    assert found[20].text == ""
+
+
 def similar_groups(rows):
     """Components of texts with a similarity of 0.75 or more, by comparing all pairs."""
     sets = {}

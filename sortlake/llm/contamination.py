@@ -162,6 +162,15 @@ def _sent(benchmark: DataFrame, max_broadcast: int) -> tuple[DataFrame, Broadcas
     return known, benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
 
 
+def _joined_hits(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``row_key, hits``: the windows of ``known`` in each of ``texts`` (``row_key, text``) that holds any."""
+    sizes = [r[0] for r in known.select("size").distinct().collect()]
+    return (texts.distinct()
+            .mapInArrow(_document_windows(sizes), "row_key bigint, code bigint, phrase binary, first bigint, size int")
+            .join(known, ["code", "size", "phrase"])
+            .groupBy("row_key").agg(F.collect_list(F.struct("first", "size", "items")).alias("hits")))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
     """Report the benchmark passages of every document.
 
@@ -179,12 +188,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, max_broadcast: int
         return texts.mapInArrow(_scan(sent, filtering=False), _REPORT)
     # Repeated rows share a key and a text, so they share their hits as well.
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    sizes = [r[0] for r in known.select("size").distinct().collect()]
-    found = (texts.select("row_key", "text").distinct()
-             .mapInArrow(_document_windows(sizes), "row_key bigint, code bigint, phrase binary, first bigint, size int")
-             .join(known, ["code", "size", "phrase"])
-             .groupBy("row_key").agg(F.collect_list(F.struct("first", "size", "items")).alias("hits")))
-    return (texts.join(found, "row_key", "left").select("doc_id", "text", "hits")
+    return (texts.join(_joined_hits(texts.select("row_key", "text"), known), "row_key", "left").select("doc_id", "text", "hits")
             .mapInArrow(_report_joined, _REPORT))
 
 
@@ -193,12 +197,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, max_broadcast: int = MA
 
     Null and empty texts are clean and stay.
     """
-    _, sent = _sent(benchmark, max_broadcast)
+    known, sent = _sent(benchmark, max_broadcast)
     if sent is not None:
         return docs.mapInArrow(_scan(sent, filtering=True), docs.schema)
-    report = find_contamination(docs, benchmark, max_broadcast)
-    bad = report.where("contaminated").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
+    # Ids may be missing or shared, so each row is judged by its own text.
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    bad = _joined_hits(docs.select(key.alias("row_key"), F.col("text").cast("string").alias("text")), known).select("row_key")
+    return docs.join(bad, key == bad["row_key"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

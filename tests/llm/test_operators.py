@@ -152,6 +152,13 @@ def test_contamination_by_broadcast_and_by_join(spark):
     assert [r.doc_id for r in contamination.decontaminate(frame(spark, rows), items).collect()] == [2, 4]
 
 
+def test_rows_without_an_own_id_are_decontaminated_by_their_text(spark):
+    items = spark.createDataFrame([(7, "one two three"), (8, "four five")], "item_id long, text string")
+    docs = frame(spark, [(None, "has one two three"), (None, "clean"), (1, "four five"), (1, "clean as well"), (2, None)])
+    for most in (100, 1):
+        assert sorted(str(r.text) for r in contamination.decontaminate(docs, items, most).collect()) == ["None", "clean", "clean as well"]
+
+
 def test_rules_and_ablation(spark):
     text = "a b c a b c\nx\nx\n" + " ".join(f"w{i}" for i in range(60))
     ledger = quality_rules.rule_ledger(frame(spark, [(1, text), (2, "# é"), (3, "a b c " * 40)]))

@@ -134,12 +134,12 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> ByteNetwork
     """
     known = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "lang", "text")
     # Ids are sampled first, so that no task sends texts that are not learned from.
-    ids = known.where("doc_id IS NOT NULL").select("doc_id", "lang").distinct().withColumn("part", F.spark_partition_id())
-    place = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    # Each part's first ids come first, so that no task sorts all ids of a frequent language.
-    sample = (ids.withColumn("place", place("lang", "part")).where(F.col("place") <= max_rows)
-              .withColumn("place", place("lang")).orderBy("place", F.xxhash64("doc_id"), "doc_id", "lang").limit(max_rows)
-              .select("doc_id", "lang"))
+    ids = known.where("doc_id IS NOT NULL").select("doc_id", "lang").distinct().withColumn("hash", F.xxhash64("doc_id"))
+    counts = F.broadcast(ids.groupBy("lang").agg(F.count("*").alias("ids")))
+    # Hashes are spread evenly, so about twice as many rows as needed are left of a frequent language, and all of a rare one.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    sample = (ids.join(counts, "lang").where((F.col("hash") / 2.0**64 + 0.5) * F.col("ids") <= 2 * max_rows)
+              .withColumn("place", place).orderBy("place", "hash", "doc_id", "lang").limit(max_rows).select("doc_id", "lang"))
     rows = sorted(known.join(F.broadcast(sample), ["doc_id", "lang"]).select("lang", "text").collect())
     if not rows:
         return None

@@ -304,7 +304,8 @@ def link_similar_documents(docs: DataFrame) -> DataFrame:
 
     Words are parted by white space and A-Z count as a-z. Texts without words
     have no shingles and link with nothing. ``component_id`` is the smallest
-    id that links lead to. Rows with the same id are one document that has
+    id that links lead to. The result is groups, not all links: texts already
+    in one group are not compared with each other. Rows with the same id are one document that has
     the links of all its texts; rows without an id get no component.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))

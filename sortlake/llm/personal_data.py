@@ -15,6 +15,10 @@ A word is removed if it leaves at most one bit hidden, and generalised to its
 kind if at most two. Only words near an entity count, and only those that
 occur near it between different neighbours, so that copies of one text do not
 make each of its rare words suspicious.
+
+The tables of such words are written before they meet the texts, so Spark
+knows their size and sends small ones to all executors instead of shuffling
+every word.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortlake.llm.storage import stored
 from sortlake.llm.textarrays import Block, Words, find_words, folded_bytes, text_blocks
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -157,15 +162,15 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
 
     ``hidden_bits`` is what the entity revealed most keeps hidden.
     """
-    near = (docs.select(F.col("text").cast("string").alias("text"))
+    near = stored(docs.select(F.col("text").cast("string").alias("text"))
             .mapInArrow(_co_occurrences, "entity string, term bigint, around bigint")
             .groupBy("entity", "term", "around").agg(F.count("*").alias("texts"))
             .groupBy("entity", "term").agg(F.count("*").alias("surroundings"), F.sum("texts").alias("both"))
-            .where(F.col("surroundings") >= SURROUNDINGS).groupBy("term").agg(F.max("both").alias("both")))
+            .where(F.col("surroundings") >= SURROUNDINGS).groupBy("term").agg(F.max("both").alias("both")), "terms-near-entities")
     texts_with = (_keyed(docs).mapInArrow(_terms, "row_key bigint, term bigint").join(near, "term")
                   .groupBy("term", "both").agg(F.count("*").alias("texts")))
-    return (texts_with.select("term", F.log2(F.col("texts") / F.col("both")).alias("hidden_bits"))
-            .where(F.col("hidden_bits") <= GENERALISE_BITS))
+    return stored(texts_with.select("term", F.log2(F.col("texts") / F.col("both")).alias("hidden_bits"))
+                  .where(F.col("hidden_bits") <= GENERALISE_BITS), "revealing-terms")
 
 
 def _term_spans(text: str, known: dict[int, float], taken: list[Span]) -> Iterator[Span]:
@@ -227,8 +232,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     treated alike.
     """
     terms = revealing_terms(docs)
-    held = (_keyed(docs).mapInArrow(_terms, "row_key bigint, term bigint").join(terms, "term").distinct()
-            .groupBy("row_key").agg(F.collect_list(F.struct("term", "hidden_bits")).alias("terms")))
+    held = stored(_keyed(docs).mapInArrow(_terms, "row_key bigint, term bigint").join(terms, "term").distinct()
+            .groupBy("row_key").agg(F.collect_list(F.struct("term", "hidden_bits")).alias("terms")), "terms-of-texts")
     others = [c for c in docs.columns if c not in ("text", "spans")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in others)).alias("row") if others else F.lit(0).alias("row"),
                        F.col("text").cast("string").alias("text"))

@@ -140,17 +140,31 @@ def _co_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                "around": pa.array(around, pa.int64())})
 
 
+def _different_terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The different words of each text of a block: rows and words."""
+    words = find_words(block, _TERM_BYTES)
+    order = np.lexsort((words.code, words.row))
+    row, code = words.row[order], words.code[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (code[1:] != code[:-1])
+    return row[new], code[new].view(np.int64)
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of each block have a word."""
+    for batch in batches:
+        for block in text_blocks(batch.column("text")):
+            term, texts = np.unique(_different_terms(block)[1], return_counts=True)
+            yield pa.record_batch({"term": term, "texts": texts.astype(np.int64)})
+
+
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different words of each text."""
     for batch in batches:
         keys = batch.column("row_key").to_numpy()
         for block in text_blocks(batch.column("text")):
-            words = find_words(block, _TERM_BYTES)
-            order = np.lexsort((words.code, words.row))
-            row, code = words.row[order], words.code[order]
-            new = np.ones(len(row), bool)
-            new[1:] = (row[1:] != row[:-1]) | (code[1:] != code[:-1])
-            yield pa.record_batch({"row_key": keys[block.first_row + row[new]], "term": code[new].view(np.int64)})
+            row, term = _different_terms(block)
+            yield pa.record_batch({"row_key": keys[block.first_row + row], "term": term})
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -167,9 +181,9 @@ def revealing_terms(docs: DataFrame) -> DataFrame:
             .groupBy("entity", "term", "around").agg(F.count("*").alias("texts"))
             .groupBy("entity", "term").agg(F.count("*").alias("surroundings"), F.sum("texts").alias("both"))
             .where(F.col("surroundings") >= SURROUNDINGS).groupBy("term").agg(F.max("both").alias("both")), "terms-near-entities")
-    texts_with = (_keyed(docs).mapInArrow(_terms, "row_key bigint, term bigint").join(near, "term")
-                  .groupBy("term", "both").agg(F.count("*").alias("texts")))
-    return stored(texts_with.select("term", F.log2(F.col("texts") / F.col("both")).alias("hidden_bits"))
+    counted = (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_texts, "term bigint, texts bigint")
+               .groupBy("term").agg(F.sum("texts").alias("texts")))
+    return stored(counted.join(near, "term").select("term", F.log2(F.col("texts") / F.col("both")).alias("hidden_bits"))
                   .where(F.col("hidden_bits") <= GENERALISE_BITS), "revealing-terms")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortlake.sources.files import checkpointed
+from sortlake.sources.files import checkpointed, path_exists
 
 
 def latest_versions(df: DataFrame, key: str, order_by: str) -> DataFrame:
@@ -25,17 +25,6 @@ def latest_versions(df: DataFrame, key: str, order_by: str) -> DataFrame:
             .agg(best.alias("__b")).select(*[F.col(f"__b.{c}").alias(c) for c in cols]))
 
 
-def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
-    except Exception as e:  # not written yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
-
-
 def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, order_by: str) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``target``; returns the new table.
 
@@ -49,9 +38,8 @@ def merge_latest(spark: SparkSession, batch: DataFrame, target: str, key: str, o
     """
     parts = [batch]
     for path in (target, target + ".next"):
-        current = _read_if_present(spark, path, batch.schema)
-        if current is not None:
-            parts.append(current)
+        if path_exists(spark, path):
+            parts.append(spark.read.schema(batch.schema).parquet(path))
     combined = parts[0]
     for p in parts[1:]:
         combined = combined.unionByName(p)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortlake.functions.timestamps import parse_timestamp
-from sortlake.sources.csv import read_csv, write_csv
-from sortlake.sources.files import Lake, lake_for, read_source_table, read_table
-from sortlake.sources.schemas import raw_schema
+from sortlake.sources.csv import read_csv, read_csv_inferred, write_csv
+from sortlake.sources.files import Lake, lake_for, path_exists, read_source_table, read_table, run_parallel, write_table
+from sortlake.sources.schemas import APP_TABLES, raw_schema
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,6 +22,26 @@ def csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_csv(spark, path, raw_schema("comments"))
 
 
+def csv_import_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export all app tables as header CSV, import them with types inferred from their values, and describe the result.
+
+    The imported tables land in the ``imported`` folder of the lake.
+    """
+    lake = lake_for(spark, source_dir)
+
+    def land(table: str) -> list[tuple]:
+        path = lake.path("interchange", f"{table}_csv_export")
+        write_csv(read_source_table(spark, source_dir, table), path)
+        write_table(read_csv_inferred(spark, path), lake.path("imported", table))
+        landed = read_table(spark, lake.path("imported", table))
+        counts = landed.agg(F.count("*"), *(F.count(f"`{c}`") for c in landed.columns)).collect()[0]
+        return [(table, i, c, dtype, counts[i], counts[0]) for i, (c, dtype) in enumerate(landed.dtypes, 1)]
+
+    described = run_parallel({t: partial(land, t) for t in APP_TABLES})
+    return spark.createDataFrame([row for t in APP_TABLES for row in described[t]],
+                                 "table_name string, ordinal int, column_name string, dtype string, non_null bigint, row_count bigint")
+
+
 EPOCH = dt.datetime(1970, 1, 1)
 
 
@@ -31,12 +52,7 @@ def _watermark_path(lake: Lake, name: str) -> str:
 def stored_watermark(spark: SparkSession, lake: Lake, name: str) -> dt.datetime | None:
     """The last stored watermark of an incremental extract, or None."""
     path = _watermark_path(lake, name)
-    try:
-        rows = spark.read.schema("watermark timestamp_ntz").parquet(path).collect()
-    except Exception as e:  # no watermark stored yet
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
+    rows = spark.read.schema("watermark timestamp_ntz").parquet(path).collect() if path_exists(spark, path) else []
     return rows[0][0] if rows else None
 
 

@@ -15,6 +15,9 @@ Rules, applied in this order per table:
 * ``users``: ``birth_date`` reduced to its date text; ``badge`` URLs decoded
   to the lower-cased achievement level (unknown URLs kept); defaults for
   gender, birth date, address and picture;
+* ``about_us_images``, ``article_sections`` and ``task_steps``, which not
+  every source has: null ``name`` and ``title`` become ``Unknown``; titles of
+  fewer than 4 and descriptions of fewer than 3 words drop;
 * ``report_waste_materials``: material codes decoded to names in place of
   ``waste_material_id`` (unknown codes become null).
 
@@ -59,6 +62,14 @@ RULES: dict[str, TableRules] = {
         min_words=(MinWords("title", 4),),
     ),
     "article_comments": TableRules(),
+    "about_us_images": TableRules(defaults={"name": "Unknown"}),
+    "article_sections": TableRules(
+        defaults={"title": "Unknown"},
+        min_words=(MinWords("title", 4),),
+    ),
+    "task_steps": TableRules(
+        min_words=(MinWords("description", 3),),
+    ),
     "waste_materials": TableRules(),
     "achievements": TableRules(),
 }
@@ -162,7 +173,7 @@ STAGED_ARTICLE_COMMENTS_SQL = _staged_sql("article_comments")
 
 def stage_frames(raw: dict[str, DataFrame], dictionaries: dict[str, DataFrame] | None = None
                  ) -> dict[str, DataFrame]:
-    """Staging plans of every given raw frame.
+    """Staging plans of every given raw frame; tables without rules get typed audit times and keep one copy of each row.
 
     Dictionary tables come from ``dictionaries`` when given, else from ``raw``.
     """
@@ -170,5 +181,5 @@ def stage_frames(raw: dict[str, DataFrame], dictionaries: dict[str, DataFrame] |
     out = {}
     for t, df in raw.items():
         dicts = {d: dictionaries[d] for d in DICTIONARIES.get(t, ())}
-        out[t] = stage(df, RULES[t], dicts)
+        out[t] = stage(df, RULES.get(t, TableRules()), dicts)
     return out

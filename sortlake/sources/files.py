@@ -62,6 +62,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()).exists(there)
+
+
 def source_key(source: str) -> str:
     """A short, stable folder name for a source path or URL."""
     base = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.basename(source.rstrip("/")) or "source")

@@ -10,7 +10,7 @@ from sortlake.functions.timestamps import parse_timestamp
 from sortlake.plans import refresh, staging
 from sortlake.plans.interchange import incremental_extract_comments
 from sortlake.sources.files import Lake, lake_for
-from sortlake.sources.jdbc import text_key_slices
+from sortlake.sources.jdbc import KeySql, key_borders, text_key_ranges
 from sortlake.sources.schemas import APP_TABLES, raw_schema
 from tests.helpers import data_dir
 
@@ -61,6 +61,10 @@ def test_absent_and_typed_columns_of_the_source(spark):
     assert [r.created_at for r in times] == [dt.datetime(2024, 1, 5, 10)]
 
 
+DERBY_KEYS = KeySql("CAST({k} AS VARCHAR(255))",
+                    "SELECT {k} AS border FROM {table} WHERE {where} ORDER BY {k} OFFSET {n} ROWS FETCH NEXT 1 ROWS ONLY")
+
+
 def test_refresh_from_a_database_equals_one_from_files(spark):
     src, date = data_dir("sf0.001"), dt.date(2024, 7, 1)
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -71,7 +75,7 @@ def test_refresh_from_a_database_equals_one_from_files(spark):
     root = tempfile.mkdtemp(prefix="refresh-")
     found = refresh.refresh_from_database(
         spark, url, "SELECT TABLENAME FROM SYS.SYSTABLES WHERE TABLETYPE = 'T'", date, Lake(f"{root}/database"),
-        "from_database", driver, rows_per_slice=50, key_tail_sql="CAST(SUBSTR({k}, LENGTH({k}), 1) AS VARCHAR(1))")
+        "from_database", driver, rows_per_slice=50, key_sql=DERBY_KEYS)
     expected = refresh.run_refresh(spark, src, date, Lake(f"{root}/files"), "from_files")
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     facts = [spark.table(f"{db}.fact_reporting") for db in ("from_database", "from_files")]
@@ -82,8 +86,12 @@ def test_each_text_key_is_in_one_slice_whatever_its_case():
     con = duckdb.connect()
     con.execute("CREATE TABLE t (k VARCHAR COLLATE NOCASE)")
     con.execute("INSERT INTO t VALUES ('xa'), ('xA'), ('xF'), ('x9'), ('xz'), ('xZ'), (''), (NULL), ('x-')")
-    hits = " + ".join(f"CASE WHEN {s} THEN 1 ELSE 0 END" for s in text_key_slices("k"))
-    assert con.execute(f"SELECT count(*), min({hits}), max({hits}) FROM t").fetchone() == (9, 1, 1)
+    for rows in (1, 2, 3, 100):
+        borders = key_borders(lambda query: [r[0] for r in con.execute(query).fetchall()], "t", "k", rows)
+        slices = text_key_ranges("k", borders)
+        hits = " + ".join(f"CASE WHEN {s} THEN 1 ELSE 0 END" for s in slices)
+        assert con.execute(f"SELECT count(*), min({hits}), max({hits}) FROM t").fetchone() == (9, 1, 1)
+        assert len(slices) > 1 or rows == 100
 
 
 def test_incremental_extract_of_two_starts_and_a_second_call(spark):

@@ -17,17 +17,20 @@ enough of them. The coarsest choice that all sets of the band allow is taken.
    share is reduced to two of them before the shuffle.
 3. The rest must also have three quarters of all their shingles in common with
    other sets; long passages that many documents quote end here.
-4. Each remaining set is compared with the set it shares most entries with, of
-   those that come first in an entry. That joins large groups of near copies
-   with one comparison for each set.
-5. Sets of different groups that share one of their rarest shingles are
-   compared, if their places there leave enough others to share. That finds
-   every link that is left.
+4. Each remaining set is compared with one set of another group that it shares
+   most entries with, and similar ones become one group. This is repeated with
+   their rarest shingles and other partners. So large groups of near copies
+   grow together with one comparison for each set in each round.
+5. Sets that are still in different groups and share one of their rarest
+   shingles are compared, if their places there leave enough others to share
+   and a sketch of 512 bits does not tell that they differ in too many.
+   That finds every link that is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,10 @@ DELETION_SIZE, SEGMENT_SIZE = 7, 6
 BAND_RATIO = 4
 #: Segments of a band as a multiple of its greatest size, from coarse to fine; at last every shingle is a segment.
 SEGMENT_SHARES = (2 / 3, 2.0, None)
+#: So often sets look for one partner each, before those still apart are compared with all that they may be similar to.
+MOST_ROUNDS = 5
+#: 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 8
 #: Packed entries in a bucket, and in a task's memory before they are sent.
 BUCKET_ENTRIES = 100_000
 TASK_ENTRIES = 500_000
@@ -219,6 +226,16 @@ def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
     return docs.join(wanted, "doc_id")
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each of 512 classes of shingles: whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    kind = mix(shingles) >> np.uint64(55)
+    odd = np.bincount(kind.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _expand(levels: dict[int, int]):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,7 +244,8 @@ def _expand(levels: dict[int, int]):
             kind = pa.list_(pa.int64())
             yield pa.record_batch({"set": pa.array([k for k, _ in rows], pa.int64()),
                                    "shingles": pa.array([s.view(np.int64) for _, s in rows], kind),
-                                   "entries": pa.array([index_entries(s, levels).view(np.int64) for _, s in rows], kind)})
+                                   "entries": pa.array([index_entries(s, levels).view(np.int64) for _, s in rows], kind),
+                                   "parity": pa.array([_parity(s) for _, s in rows], kind)})
 
     return expand
 
@@ -261,6 +279,33 @@ def connected(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Compare each set with one set of another group; returns the links found, and the groups that they join.
+
+    ``keys`` (``key, set``) are what sets may share. Each key proposes one set
+    of each of two groups, and a set takes the one that most of its keys
+    propose. So there is one comparison for each set, however many sets are
+    alike. In odd turns the largest groups are proposed, which joins the parts
+    of a large one, and otherwise any, with other sets in each turn.
+    """
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    known = keys.select("key", "set").join(groups.join(sizes, "component"), "set")
+    mixed = lambda c: F.xxhash64(c, F.lit(turn))
+    order = F.struct((F.col("size") if turn % 2 else mixed("component")).alias("first"), "component", mixed("set").alias("any"), "set")
+    tops = known.groupBy("key").agg(F.max(order).alias("low"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    ends = (known.join(tops.select("key", "low"), "key").where("component != low.component")
+            .groupBy("key").agg(F.first("low").alias("low"), F.max(order).alias("high")))
+    other = F.when(F.col("component") != F.col("low.component"), F.col("low.set")).otherwise(F.col("high.set"))
+    partners = (known.join(ends, "key").groupBy(F.col("set").alias("b"), other.alias("a")).agg(F.count("*").alias("shared"))
+                .groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"))
+    links = stored(_similar(partners, sets), "links")
+    side = lambda name: groups.select(F.col("set").alias(name), F.col("component").alias(f"group_{name}"))
+    joined = connected(links.join(side("a"), "a").join(side("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    moved = (groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left")
+             .select("set", F.coalesce("joined", "component").alias("component")))
+    return links, stored(moved, "groups")
+
+
 def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> DataFrame:
     """Pairs ``a, b`` of different sets that join all similar ones into groups. ``sizes``: ``set, n, rep``."""
     total = sizes.agg(F.sum("n")).collect()[0][0] or 0
@@ -271,32 +316,36 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
     some = stored(some.join(whole, "set").where("4 * shared >= 3 * n").drop("shared"), "candidates")
 
     sets = stored(_texts_of(docs, some).select("set", "text").mapInArrow(
-        _expand(levels), "set bigint, shingles array<bigint>, entries array<bigint>").dropDuplicates(["set"]), "sets")
-    entries = stored(sets.select("set", F.explode("entries").alias("entry")), "entries")
-    first = entries.groupBy("entry").agg(F.min("set").alias("a"), F.max("set").alias("z")).where("a < z")
-    nearest = (entries.join(first, "entry").where("set > a").groupBy("set", "a").agg(F.count("*").alias("shared"))
-               .groupBy(F.col("set").alias("b")).agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"))
-    links = stored(_similar(nearest, sets), "links")
-    groups = connected(links)
-
-    placed = (sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-              .join(groups, sets["set"] == groups["node"], "left")
-              .select("shingle", "set", "n", F.coalesce("component", "set").alias("component")))
-    mixed = (placed.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
-                                           F.max("component").alias("high")).where("low < high").select("shingle", "sets"))
+        _expand(levels), "set bigint, shingles array<bigint>, entries array<bigint>, parity array<bigint>").dropDuplicates(["set"]), "sets")
+    groups = stored(sets.select("set", F.col("set").alias("component")), "groups")
+    entries = stored(sets.select("set", F.explode("entries").alias("key")), "entries")
+    links, groups = _link_partners(entries, sets, groups, 0)
+    found = [links]
+
+    placed = sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("key")).join(groups, "set")
+    mixed = (placed.groupBy("key").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low < high").select("key", "sets"))
     by_set = Window.partitionBy("set")
     # Three quarters of a set's shingles are also in a similar set, so the two share one of their rarest.
-    rarest = stored(placed.join(mixed, "shingle")
-                    .withColumn("place", F.row_number().over(by_set.orderBy("sets", "shingle")))
-                    .withColumn("shared", F.count("*").over(by_set))
-                    .where("4 * (shared - place + 1) >= 3 * n"), "rarest-shingles")
     # From the first shingle that two similar sets share, in this order, both have all that they share still ahead.
-    rarest = rarest.withColumn("left", F.col("shared") - F.col("place") + 1)
-    side = lambda s: rarest.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "left", "component")))
-    pairs = (side("a").join(side("b"), "shingle")
-             .where("set_a < set_b AND component_a != component_b AND 7 * least(left_a, left_b) >= 3 * (n_a + n_b)")
+    rarest = stored(placed.drop("component").join(mixed, "key")
+                    .withColumn("place", F.row_number().over(by_set.orderBy("sets", "key")))
+                    .withColumn("left", F.count("*").over(by_set) - F.col("place") + 1)
+                    .where("4 * left >= 3 * n"), "rarest-shingles")
+    for turn in range(1, MOST_ROUNDS + 1):
+        links, groups = _link_partners(rarest, sets, groups, turn)
+        if links.isEmpty():
+            break
+        found.append(links)
+
+    known = rarest.join(groups.join(sets.select("set", "parity"), "set"), "set")
+    side = lambda s: known.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "left", "component", "parity")))
+    differing = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(SKETCH_WORDS))
+    pairs = (side("a").join(side("b"), "key")
+             .where("set_a < set_b AND component_a != component_b AND 7 * least(left_a, left_b) >= 3 * (n_a + n_b) "
+                    f"AND 7 * ({differing}) <= n_a + n_b")
              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
-    return links.union(_similar(pairs, sets))
+    return reduce(DataFrame.union, [*found, _similar(pairs, sets)])
 
 
 def link_similar_documents(docs: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ def folded_bytes(separators: bytes, fold_case: bool = True) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if fold_case:
         table[65:91] += 32
+    table[0] = 255  # a NUL character can be part of a word; UTF-8 has no byte 255
     table[np.frombuffer(separators, np.uint8)] = 0
     return table
 

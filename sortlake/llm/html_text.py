@@ -42,6 +42,8 @@ _OUTSIDE_NAMES = frozenset(
     "consent contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter "
     "notice popup promo promotion recommended related replies search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: A name with one of these tells what an element has around or in it, such as ``has-sidebar`` or ``comments-open``.
+_STATES = frozenset("has with without no is open closed enabled disabled".split())
 _NEVER_OUTSIDE = frozenset("html body main".split())
 #: Elements with a density of their own. All others belong to the element around them: inline markup to its block,
 #: list items to their list, cells to their table and a section to the article.
@@ -68,7 +70,8 @@ def _is_outside(name: str, attributes: str) -> bool:
         return True
     if not attributes or name in _NEVER_OUTSIDE:
         return False
-    return any(not _OUTSIDE_NAMES.isdisjoint(_NAME_PARTS.findall(v.lower())) for v in _NAMES.findall(attributes))
+    names = (_NAME_PARTS.findall(name) for v in _NAMES.findall(attributes) for name in v.lower().split())
+    return any(not _OUTSIDE_NAMES.isdisjoint(parts) and _STATES.isdisjoint(parts) for parts in names)
 
 
 def _close(stack: list[_Element], names: set[str], borders: set[str]) -> None:

@@ -49,7 +49,7 @@ BAND_RATIO = 4
 #: Segments of a band as a multiple of its greatest size, from coarse to fine; at last every shingle is a segment.
 SEGMENT_SHARES = (2 / 3, 2.0, None)
 #: So often sets look for one partner each, before those still apart are compared with all that they may be similar to.
-MOST_ROUNDS = 5
+MOST_ROUNDS = 3
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 8
 #: Packed entries in a bucket, and in a task's memory before they are sent.
@@ -288,8 +288,8 @@ def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: in
     alike. In odd turns the largest groups are proposed, which joins the parts
     of a large one, and otherwise any, with other sets in each turn.
     """
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    known = keys.select("key", "set").join(groups.join(sizes, "component"), "set")
+    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+    known = keys.select("key", "set").join(sized, "set")
     mixed = lambda c: F.xxhash64(c, F.lit(turn))
     order = F.struct((F.col("size") if turn % 2 else mixed("component")).alias("first"), "component", mixed("set").alias("any"), "set")
     tops = known.groupBy("key").agg(F.max(order).alias("low"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
@@ -299,10 +299,12 @@ def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: in
     partners = (known.join(ends, "key").groupBy(F.col("set").alias("b"), other.alias("a")).agg(F.count("*").alias("shared"))
                 .groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"))
     links = stored(_similar(partners, sets), "links")
-    side = lambda name: groups.select(F.col("set").alias(name), F.col("component").alias(f"group_{name}"))
-    joined = connected(links.join(side("a"), "a").join(side("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
-    moved = (groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("joined")), "component", "left")
-             .select("set", F.coalesce("joined", "component").alias("component")))
+    # Each group joins the largest one that it is linked to, if that is larger than itself.
+    side = lambda name: sized.select(F.col("set").alias(name), F.struct("size", "component").alias(f"group_{name}"))
+    linked = links.join(side("a"), "a").join(side("b"), "b").select("group_a", "group_b")
+    larger = (linked.union(linked.select("group_b", "group_a")).where("group_a < group_b")
+              .groupBy(F.col("group_a.component").alias("component")).agg(F.max("group_b").alias("to")))
+    moved = groups.join(larger, "component", "left").select("set", F.coalesce("to.component", "component").alias("component"))
     return links, stored(moved, "groups")
 
 
@@ -337,6 +339,9 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
         if links.isEmpty():
             break
         found.append(links)
+    joined = connected(reduce(DataFrame.union, found))
+    groups = stored(sets.join(joined, F.col("set") == F.col("node"), "left")
+                    .select("set", F.coalesce("component", "set").alias("component")), "groups")
 
     known = rarest.join(groups.join(sets.select("set", "parity"), "set"), "set")
     side = lambda s: known.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "left", "component", "parity")))

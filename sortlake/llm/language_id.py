@@ -32,6 +32,7 @@ FILTERS = 8
 MAX_TRAINING_ROWS = 2000
 MAX_WINDOWS_PER_ROW = 4
 UNDETERMINED = "und"
+#: Letters, and a few signs such as ½ that count as word characters.
 _LETTER = re.compile(r"[^\W\d_]")
 
 #: Bytes that tell languages apart: small letters and all bytes of longer UTF-8 characters; the rest is one class.
@@ -162,7 +163,7 @@ def _predict(texts: pa.Array, network: ByteNetwork | None) -> tuple[list[str], l
     for block in text_blocks(texts):
         ends = block.offsets[1:]
         strings = [block.data[a:b].tobytes().decode() for a, b in zip(block.offsets, ends, strict=False)]
-        lettered = [i for i, t in enumerate(strings) if network is not None and _LETTER.search(t)]
+        lettered = [i for i, t in enumerate(strings) if network is not None and any(m[0].isalpha() for m in _LETTER.finditer(t))]
         lang, score = [UNDETERMINED] * len(strings), [0.0] * len(strings)
         if lettered:
             cuts = [_cut(block.data[block.offsets[i] : ends[i]]) for i in lettered]

@@ -130,6 +130,16 @@ def test_main_text_of_pages():
     assert [html_text.main_text(x) for x in (None, "", "<", "plain")] == ["", "", "<", "plain"]
 
 
+def test_names_that_tell_a_state_hide_no_article():
+    for name in ("has-sidebar", "comments-open", "no-footer page"):
+        assert html_text.main_text(f"<body><div class='{name}'><p>One two.</p><div class='site-footer'>Foot</div></div>") == "One two."
+
+
+def test_a_nul_character_is_part_of_its_word(spark):
+    found = quality_rules.rule_ledger(frame(spark, [(1, "a\x00b c")])).collect()[0]
+    assert (found.n_words, found.word_chars) == (2, 4)
+
+
 def test_toxicity_tolerates_gaps_and_leaves_clean_texts():
     # Invented words; the "insults" are nonsense.
     rng = random.Random(2)

@@ -49,7 +49,7 @@ BAND_RATIO = 4
 #: Segments of a band as a multiple of its greatest size, from coarse to fine; at last every shingle is a segment.
 SEGMENT_SHARES = (2 / 3, 2.0, None)
 #: So often sets look for one partner each, before those still apart are compared with all that they may be similar to.
-MOST_ROUNDS = 3
+MOST_ROUNDS = 2
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 8
 #: Packed entries in a bucket, and in a task's memory before they are sent.
@@ -309,7 +309,7 @@ def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: in
 
 
 def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> DataFrame:
-    """Pairs ``a, b`` of different sets that join all similar ones into groups. ``sizes``: ``set, n, rep``."""
+    """Pairs ``a, b`` of different sets in one group, enough to join all similar ones. ``sizes``: ``set, n, rep``."""
     total = sizes.agg(F.sum("n")).collect()[0][0] or 0
     indexed = _shared_entries(docs, lambda s: index_entries(s, levels), total // 2)
     some = stored(sizes.join(indexed, "set").where(F.col("shared") >= _least_shared(F.col("n"))).drop("shared"), "candidates")
@@ -350,7 +350,8 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
              .where("set_a < set_b AND component_a != component_b AND 7 * least(left_a, left_b) >= 3 * (n_a + n_b) "
                     f"AND 7 * ({differing}) <= n_a + n_b")
              .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
-    return reduce(DataFrame.union, [*found, _similar(pairs, sets)])
+    in_groups = groups.where("component != set").select(F.col("component").alias("a"), F.col("set").alias("b"))
+    return in_groups.union(_similar(pairs, sets))
 
 
 def link_similar_documents(docs: DataFrame) -> DataFrame:

@@ -103,11 +103,11 @@ def mix_sources(docs: DataFrame, seed: int = 1, **mixing) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **mixing) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, with its own columns only."""
-    added = [c for c in ("size", "source_size", "target", "copies", "taken") if c in docs.columns]
-    if added:
-        raise ValueError(f"rename the columns {added} first; the mix uses these names")
-    taken = mix_sources(docs, **mixing).where("copies > 0")
-    return taken.select("*", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    # Columns get names that the mix does not use, and their own back afterwards.
+    own = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+    taken = mix_sources(docs.withColumnsRenamed(own), **mixing).where("copies > 0")
+    return (taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns)))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -209,6 +209,13 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mixed_documents(docs).count() == sum(r.copies for r in found)
 
 
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "a b", "s", i, str(i), i, "k") for i in range(20)],
+                                 "doc_id long, text string, source string, size long, col string, `a.b` long, _key string")
+    found = mixing.mixed_documents(docs).collect()
+    assert found and all(r["size"] == r.doc_id == int(r["col"]) == r["a.b"] and r["_key"] == "k" for r in found)
+
+
 def test_token_store_round_trip(spark):
     tokenizer = Tokenizer.from_file(token_store.word_tokenizer_file())
     rows = [(9, "Hello, World. It's x.. y"), (8, "10,000.5 a0 0 b0. <|endoftext|> <|ENDOFTEXT|> É. #a."), *((i, t) for i, t in ODD if i is not None and i != 4)]

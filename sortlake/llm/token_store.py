@@ -14,12 +14,13 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,15 +28,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sortlake.llm.storage import new_path
-from sortlake.llm.textarrays import text_blocks
+from sortlake.llm.textarrays import Block, text_blocks
 
 BLOCK_IDS = 1 << 16
 CHUNK_IDS = 1 << 20
 ID_BYTES = 4
-#: So many words' ids are kept by a worker (about 60 MB).
+#: So many words' ids, and as many of their parts, are kept by a worker (about 60 MB each).
 CACHED_WORDS = 300_000
 #: New words that the tokenizer gets as one text.
 JOINED_WORDS = 256
+#: Signs that often follow a word; and the first byte in UTF-8 of the letters from U+0280 on.
+SIGNS, AFTER_LATIN = b"!#$%&*+,-.:;<=>?|", 0xCA
+#: In lower case this letter ends with a mark, which goes with the signs after it.
+DOTTED_I = "\u0130".encode()
 
 _CHUNK = pa.schema([("shard", pa.int32()), ("chunk", pa.int64()), ("n_documents", pa.int64()), ("n_ids", pa.int64()),
                     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
@@ -73,65 +78,88 @@ def _starts(size: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(size)))
 
 
+class Remembered:
+    """Gives the ids of keys and remembers those of the first CACHED_WORDS keys, the frequent ones among them."""
+
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        #: Key to number; the number leads to the key's ids.
+        self.numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def __call__(self, keys: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all keys, and how many each key has."""
+        known, ids, starts = len(self.numbers), self.ids, self.starts
+        number = np.fromiter(map(self.numbers.__getitem__, keys), np.int64, len(keys))
+        new = [*islice(reversed(self.numbers), len(self.numbers) - known)][::-1]
+        if new:
+            own, size = self.encode(new)
+            ids, starts = np.concatenate([ids, own]), np.concatenate([starts, starts[-1] + np.cumsum(size)])
+        if len(self.numbers) <= CACHED_WORDS:
+            self.ids, self.starts = ids, starts
+        else:
+            for key in new:
+                del self.numbers[key]
+            self.numbers.default_factory = count(known).__next__
+        return _runs(ids, starts, number)
+
+
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word of Latin letters, its capitals A-Z lowered, and the signs after it; any other word is left whole."""
+    stem = word.rstrip(SIGNS)
+    if stem.isalpha() or stem and max(stem) < AFTER_LATIN and not stem.endswith(DOTTED_I) and stem.decode().isalpha():
+        return stem.lower(), word[len(stem):]
+    return word, b""
+
+
 class WordTokens:
-    """Encodes texts word by word and remembers the ids of the first CACHED_WORDS words, the frequent ones among them.
+    """Encodes texts word by word; each distinct word of a block of texts is looked up once.
 
-    That equals encoding whole texts for tokenizers that fold case, never
-    join characters across white space, or letters with punctuation, and have
-    an id for the digit 0 that stands for nothing else.
+    Many words differ in capitals or the signs after them only, so new words
+    are put together from the ids of these parts. That equals encoding whole
+    texts for tokenizers that fold case, never join characters across white
+    space, or letters with other signs, and have an id for the digit 0 that
+    stands for nothing else.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.end_id = tokenizer, end_id
         self.zero = tokenizer.encode("0", add_special_tokens=False).ids[0]
-        #: Word to number; the number leads to the word's ids. ``None`` stands for the end of a document.
-        self.numbers: defaultdict[bytes | None, int] = defaultdict(count(1).__next__, {None: 0})
-        self.ids, self.starts = np.array([end_id], np.uint32), np.array([0, 1], np.int64)
+        self.part_ids, self.word_ids = Remembered(self._encode_parts), Remembered(self._encode_words)
 
     def _encode_joined(self, texts: list[str]) -> np.ndarray:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
 
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, and how many each word has."""
-        # Many new words differ in a capital letter, a full stop or a comma only: each stem is encoded once.
-        tails = [w[-1:] if w[-1] in b".," and w[:-1].isalpha() else b"" for w in words]
-        stems = [w[:-1] if t else w for w, t in zip(words, tails, strict=True)]
-        stems = [s.lower() if s.isalpha() else s for s in stems]
-        new = {*stems, b"", b".", b","}
-        # Words are encoded many at a time, with a 0 after each; those that hold a 0 themselves, one by one.
-        joined, alone = [s for s in new if b"0" not in s], [s for s in new if b"0" in s]
-        ids = self._encode_joined([b"".join(s + b" 0 " for s in joined[i : i + JOINED_WORDS]).decode()
+    def _encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # Parts are encoded many at a time, with a 0 after each; those that hold a 0 themselves, one by one.
+        with_zero = np.fromiter((b"0" in p for p in parts), bool, len(parts))
+        joined, alone = [p for p in parts if b"0" not in p], [p for p in parts if b"0" in p]
+        ids = self._encode_joined([b"".join(p + b" 0 " for p in joined[i : i + JOINED_WORDS]).decode()
                                    for i in range(0, len(joined), JOINED_WORDS)])
         size = np.diff(np.flatnonzero(ids == self.zero), prepend=-1) - 1
-        own = [e.ids for e in self.tokenizer.encode_batch_fast([s.decode() for s in alone], add_special_tokens=False)]
+        own = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in alone], add_special_tokens=False)]
         ids = np.concatenate([ids[ids != self.zero], np.fromiter(chain.from_iterable(own), np.uint32)])
         starts = _starts(np.concatenate([size, np.array([len(x) for x in own], np.int64)]))
-        number = dict(zip(chain(joined, alone), range(len(new)), strict=True))
-        parts = np.empty((len(words), 2), np.int64)
-        parts[:, 0] = np.fromiter(map(number.__getitem__, stems), np.int64, len(words))
-        parts[:, 1] = np.fromiter(map(number.__getitem__, tails), np.int64, len(words))
-        ids, size = _runs(ids, starts, parts.reshape(-1))
+        place = np.empty(len(parts), np.int64)
+        place[~with_zero], place[with_zero] = np.arange(len(joined)), len(joined) + np.arange(len(alone))
+        return _runs(ids, starts, place)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, size = self.part_ids([*chain.from_iterable(map(_parts, words))])
         return ids, size.reshape(-1, 2).sum(1)
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each with the end id, and how many each text has."""
-        split = [[*t.split(), None] for t in texts]
-        words = list(chain.from_iterable(split))
-        known, ids, starts = len(self.numbers), self.ids, self.starts
-        number = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        new = [*islice(reversed(self.numbers), len(self.numbers) - known)][::-1]
-        if new:
-            own, size = self._encode_words(new)
-            ids, starts = np.concatenate([ids, own]), np.concatenate([starts, starts[-1] + np.cumsum(size)])
-        if len(self.numbers) <= CACHED_WORDS:
-            self.ids, self.starts = ids, starts
-        else:
-            for w in new:
-                del self.numbers[w]
-            self.numbers.default_factory = count(known).__next__
-        out, size = _runs(ids, starts, number)
-        return out, np.diff(_starts(size)[_starts([len(s) for s in split])])
+    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a block, each with the end id, and how many each text has."""
+        offsets, data = np.ascontiguousarray(block.offsets), np.ascontiguousarray(block.data)
+        texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids, size = self.word_ids(words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        ids, starts = np.append(ids, np.uint32(self.end_id)), _starts(np.append(size, 1))
+        after = split.offsets.to_numpy()[1:].astype(np.int64)
+        out, size = _runs(ids, starts, np.insert(words.indices.to_numpy().astype(np.int64), after, len(words.dictionary)))
+        return out, np.diff(_starts(size)[np.append(0, after + np.arange(1, len(after) + 1))])
 
 
 @lru_cache(maxsize=1)
@@ -165,12 +193,11 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             names = batch.column("doc_id").to_pylist()
-            for block in text_blocks(batch.column("text"), 1 << 20):
-                texts = [block.data[a:b].tobytes() for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
-                own, size = tokens.encode(texts)
+            for block in text_blocks(batch.column("text"), 1 << 21):
+                own, size = tokens.encode(block)
                 ids.append(own)
                 lengths += size.tolist()
-                doc_ids += names[block.first_row : block.first_row + len(texts)]
+                doc_ids += names[block.first_row : block.first_row + len(size)]
                 if sum(map(len, ids)) >= CHUNK_IDS:
                     yield row()
                     chunk += 1

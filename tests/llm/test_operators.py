@@ -5,6 +5,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,6 +21,7 @@ from sortlake.llm import (
     token_store,
     toxicity,
 )
+from sortlake.llm.textarrays import text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, version string, size string"
 ODD = [(0, None), (1, ""), (2, " \n\t "), (3, "one"), (4, "one"), (4, "one"), (None, "no id at all here"),
@@ -216,6 +218,19 @@ def test_mixed_documents_keep_columns_of_any_name(spark):
     assert found and all(r["size"] == r.doc_id == int(r["col"]) == r["a.b"] and r["_key"] == "k" for r in found)
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    tokenizer, rng = Tokenizer.from_file(token_store.word_tokenizer_file()), random.Random(3)
+    signs = ["a", "x", "Q", "\u00c9", "\u00df", "\u0130", "\u01c5", "\u0301", "\u4e2d", "\ufb01", "\u00bd", "0", "1", ".", ",", "%%", "'s", "'", "<", "|",
+             ">", "-", " ", " ", "\n", "\0", "\u00a0", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(3000)] + [None]
+    words = token_store.WordTokens(tokenizer, 2)
+    for block in text_blocks(pa.array(texts), 5000):
+        ids, size = words.encode(block)
+        for i, own in enumerate(np.split(ids, np.cumsum(size)[:-1])):
+            text = texts[block.first_row + i] or ""
+            assert own.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_token_store_round_trip(spark):
     tokenizer = Tokenizer.from_file(token_store.word_tokenizer_file())
     rows = [(9, "Hello, World. It's x.. y"), (8, "10,000.5 a0 0 b0. <|endoftext|> <|ENDOFTEXT|> É. #a."), *((i, t) for i, t in ODD if i is not None and i != 4)]

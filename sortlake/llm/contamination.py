@@ -50,15 +50,18 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for c, f in zip(code, first, strict=True):
                     if size == WINDOW_WORDS or counts[words.row[f]] == size:
                         rows.append((int(c.view(np.int64)), size, _phrase(block, words, f, size),
-                                     str(ids[block.first_row + words.row[f]])))
+                                     ids[block.first_row + words.row[f]]))
             code, size, phrase, item = zip(*rows, strict=True) if rows else ([], [], [], [])
             yield pa.record_batch({"code": pa.array(code, pa.int64()), "size": pa.array(size, pa.int32()),
                                    "phrase": pa.array(phrase, pa.binary()), "item": pa.array(item, pa.string())})
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """``code, size, phrase, items``: every distinct window of a table ``item_id, text``."""
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("item_id IS NOT NULL")
+    """``code, size, phrase, items``: every distinct window of a table ``item_id, text``.
+
+    Windows of items without an id count; only the id is missing from ``items``.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
     return (items.mapInArrow(_item_windows, "code bigint, size int, phrase binary, item string")
             .groupBy("code", "size", "phrase").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
@@ -101,7 +104,7 @@ def _scan(known: Broadcast, filtering: bool):
                     code, first = windows(words, size)
                     at = np.minimum(np.searchsorted(own, code), len(own) - 1)
                     for f in first[own[at] == code]:
-                        if items := phrases.get(_phrase(block, words, f, size)):
+                        if (items := phrases.get(_phrase(block, words, f, size))) is not None:
                             hits[int(words.row[f])].append((int(f), size, items))
                 border = np.searchsorted(words.row, np.arange(len(block.offsets)))
                 rows += [_report(ids[block.first_row + r], block, words, border[r], border[r + 1], hits.get(r, []))

@@ -27,7 +27,7 @@ from sortlake.llm.storage import stored
 
 #: A template with variable fields in fewer documents is no boilerplate.
 MIN_DOCUMENTS = 3
-#: Shorter lines say too little to be a template.
+#: Shorter lines say too little to be a template; they go only as exact copies.
 MIN_WORDS = 3
 LEADING_WORDS = 3
 PARTS = 8
@@ -48,7 +48,7 @@ def _lines(texts: DataFrame) -> DataFrame:
     return (texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
             .withColumn("words", parted(masked))
-            .withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
+            .withColumn("n", F.size("words")).where("n > 0")
             .select("doc_id", "version", "line", "n", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
                     F.when(F.col("raw").rlike("[0-9]"), F.xxhash64(parted(F.col("raw")))).otherwise(F.xxhash64("words"))
                     .alias("wording"),
@@ -105,9 +105,10 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     shared = (lines.groupBy("leaf").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("leaf"))
     found = stored(lines.join(shared, "leaf"), "shared-lines")
-    enough = (found.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("documents"))
+    long_enough = found.where(F.col("n") >= MIN_WORDS)
+    enough = (long_enough.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("documents"))
               .where(F.col("documents") >= min_documents).select("leaf"))
-    open_lines = stored(found.join(enough, "leaf"), "open-lines")
+    open_lines = stored(long_enough.join(enough, "leaf"), "open-lines")
     used = stored(open_lines.join(line_templates(open_lines), ["leaf", "parts"])
                   .select("doc_id", "version", "line", "template"), "line-templates")
     common = (used.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))

@@ -76,7 +76,9 @@ def mix_sources(docs: DataFrame, seed: int = 1, **mixing) -> DataFrame:
     new = ("size", "source_size", "target", "copies", "taken")
     key = F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), F.col("source").cast("string")))
     pick = F.xxhash64("doc_id", "text", F.lit(seed))
-    placed = (docs.drop(*new).withColumn("size", word_count("text")).withColumn("_key", key).withColumn("_pick", pick)
+    # Other columns get names that the mix does not use, and their own back in the end.
+    own = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source", *new)}
+    placed = (docs.drop(*new).withColumnsRenamed(own).withColumn("size", word_count("text")).withColumn("_key", key).withColumn("_pick", pick)
               .withColumn("_slice", F.pmod("_pick", F.lit(SLICES))))
 
     slices = placed.groupBy("_key", "source", "size", "_slice").agg(F.count("*").alias("n"))
@@ -98,7 +100,7 @@ def mix_sources(docs: DataFrame, seed: int = 1, **mixing) -> DataFrame:
             .withColumn("_rate", rate).withColumn("_offset", offset)
             .withColumn("copies", crossed(F.col("_rank")) - crossed(F.col("_rank") - 1))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns if c not in new), *new))
+            .select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns if c not in new), *new))
 
 
 def mixed_documents(docs: DataFrame, **mixing) -> DataFrame:

@@ -171,6 +171,20 @@ def test_rows_without_an_own_id_are_decontaminated_by_their_text(spark):
         assert sorted(str(r.text) for r in contamination.decontaminate(docs, items, most).collect()) == ["None", "clean", "clean as well"]
 
 
+def test_benchmark_items_without_an_id_are_searched_for(spark):
+    items = spark.createDataFrame([(None, "one two three"), (8, "four five")], "item_id long, text string")
+    docs = frame(spark, [(1, "has one two three"), (2, "one two three four five"), (3, "clean")])
+    for most in (100, 1):
+        found = {r.doc_id: (r.n_hit, r.n_items, r.contaminated) for r in contamination.find_contamination(docs, items, most).collect()}
+        assert found == {1: (3, 0, True), 2: (5, 1, True), 3: (0, 0, False)}
+
+
+def test_short_lines_go_as_exact_copies_only(spark):
+    docs = frame(spark, [(i, f"Read more\nPage {i}\n\nown{i}") for i in range(1, 6)])
+    found = {r.doc_id: r.text for r in line_templates.drop_template_lines(docs).collect()}
+    assert found == {1: "Read more\nPage 1\n\nown1", **{i: f"Page {i}\n\nown{i}" for i in range(2, 6)}}
+
+
 def test_rules_and_ablation(spark):
     text = "a b c a b c\nx\nx\n" + " ".join(f"w{i}" for i in range(60))
     ledger = quality_rules.rule_ledger(frame(spark, [(1, text), (2, "# é"), (3, "a b c " * 40)]))
@@ -214,6 +228,7 @@ def test_mix_meets_its_targets(spark):
 def test_mixed_documents_keep_columns_of_any_name(spark):
     docs = spark.createDataFrame([(i, "a b", "s", i, str(i), i, "k") for i in range(20)],
                                  "doc_id long, text string, source string, size long, col string, `a.b` long, _key string")
+    assert all(r["_key"] == "k" and r["a.b"] == r.doc_id for r in mixing.mix_sources(docs).collect())
     found = mixing.mixed_documents(docs).collect()
     assert found and all(r["size"] == r.doc_id == int(r["col"]) == r["a.b"] and r["_key"] == "k" for r in found)
 

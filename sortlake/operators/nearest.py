@@ -93,10 +93,10 @@ def nearest_earlier(events: DataFrame, max_km: float, max_days: int) -> DataFram
         found = (met.where((F.col("b.t") < F.col("a.t")) & (F.col("b.t") >= F.col("a.t") - span))
                  .withColumn("km", _distance("a", "b")).where(F.col("km") <= reach)
                  .groupBy(*(F.col(f"a.{c}").alias(c) for c in (*place, "t")))
-                 .agg(F.min(F.struct("km", (-F.col("b.t")).alias("age"), F.col("b.id").alias("id"))).alias("best"))
-                 .select(*place, "t", F.col("best.id").alias("earlier_id"), F.col("best.km").alias("distance_km")))
+                 .agg(F.min(F.struct("km", (-F.col("b.t")).alias("age"), F.col("b.id").alias("id"))).alias("best")))
         found = checkpointed(found)
-        answers.append(found)
+        # Spark cannot plan a union of bare checkpoints of joined tables, so the answers are unpacked after it.
+        answers.append(found.select(*place, "t", F.col("best.id").alias("earlier_id"), F.col("best.km").alias("distance_km")))
         if finer:
             open_ones = checkpointed(open_ones.join(found, [*place, "t"], "left_anti"))
 

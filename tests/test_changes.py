@@ -13,14 +13,14 @@ from sortlake.plans.incremental import load_changes, staged_rows, warehouse_rows
 from sortlake.plans.keys import WAREHOUSE_KEY_CHECK_SQL, key_faults, warehouse_key_check
 from sortlake.plans.refresh import run_refresh
 from sortlake.plans.restore import compare_archived, restore_archived
-from sortlake.plans.reviews import USER_RETENTION_COHORTS_SQL, user_retention_cohorts
+from sortlake.plans.reviews import USER_RETENTION_COHORTS_SQL, repeat_report_candidates, user_retention_cohorts
 from sortlake.plans.staging import stage_frames
 from sortlake.plans.warehouse import WAREHOUSE_TABLES, warehouse_from
 from sortlake.sources.csv import read_csv_inferred, write_csv
 from sortlake.sources.files import Lake, read_source_tables
 from sortlake.sources.loads import LoadedTables
 from sortlake.sources.publish import read_published
-from sortlake.sources.schemas import APP_TABLES
+from sortlake.sources.schemas import APP_TABLES, raw_schema
 from tests.helpers import assert_same_bag, data_dir, duck
 
 
@@ -114,6 +114,16 @@ def test_nearest_earlier_equals_comparing_all_pairs(spark):
     assert found == expected and len(found) > 300
 
 
+def test_reports_read_from_files_find_their_repeats(spark, tmp_path):
+    report = lambda key, lat, day: {"id": key, "author_id": "u", "report_type": "rubbish", "title": "Rubbish at the river bank", "description": "-",
+                                    "latitude": lat, "longitude": 106.8, "created_at": f"2024-05-{day} 08:00:00", "updated_at": f"2024-05-{day} 08:00:00"}
+    reports = [report("a", -6.2, "01"), report("b", -6.2, "02"), report("c", -6.201, "03"), report("d", -7.2, "04")]
+    schema = raw_schema("reports")
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in reports], schema).write.parquet(str(tmp_path / "reports.parquet"))
+    found = {r.report_id: (r.earlier_id, round(r.distance_km, 3)) for r in repeat_report_candidates(spark, str(tmp_path)).collect()}
+    assert found == {"b": ("a", 0.0), "c": ("b", 0.111)}
+
+
 def test_faulty_keys_are_counted(spark):
     fact = spark.createDataFrame([("a",), ("a",), ("b",), ("B",), (None,)], "user_id string")
     users = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "id string")

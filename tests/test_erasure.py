@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from sortlake.plans.erasure import USER_KEYS, deleted_users, erase_deleted
+from sortlake.plans import erasure
+from sortlake.plans.erasure import USER_KEYS, deleted_users, erase_deleted, erase_rows
 from sortlake.plans.refresh import build_warehouse, run_refresh
 from sortlake.plans.staging import staged_plan
 from sortlake.sources.archive import snapshot_path
@@ -36,3 +38,24 @@ def test_deleted_users_leave_every_layer_even_after_a_stop(spark, tmp_path):
 
     again = erase_deleted(spark, lake, database).collect()
     assert [r.row_count for r in again] == [r.row_count for r in first] == [r.rows_before for r in again]
+
+
+def test_a_stop_at_any_move_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
+    move, gone = erasure._move, spark.createDataFrame([(3,)], "id bigint")
+    for stop in range(5):
+        path, spare, left = str(tmp_path / f"{stop}"), str(tmp_path / f"{stop}-spare"), [stop]
+        spark.range(9).repartition(3).write.parquet(path)
+
+        def moved_until_stop(*args, left=left):
+            if not left[0]:
+                raise OSError("stopped")
+            left[0] -= 1
+            move(*args)
+
+        monkeypatch.setattr(erasure, "_move", moved_until_stop)
+        with pytest.raises(OSError, match="stopped"):
+            erase_rows(spark, path, spare, "id", gone)
+        monkeypatch.setattr(erasure, "_move", move)
+        erase_rows(spark, path, spare, "id", gone)
+        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 4, 5, 6, 7, 8]
+        assert not [f for f in (tmp_path / f"{stop}-spare").iterdir() if f.name.startswith("part-")]

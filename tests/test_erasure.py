@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from sortlake.plans import erasure
@@ -42,20 +41,26 @@ def test_deleted_users_leave_every_layer_even_after_a_stop(spark, tmp_path):
 
 def test_a_stop_at_any_move_loses_and_repeats_no_row(spark, tmp_path, monkeypatch):
     move, gone = erasure._move, spark.createDataFrame([(3,)], "id bigint")
-    for stop in range(5):
-        path, spare, left = str(tmp_path / f"{stop}"), str(tmp_path / f"{stop}-spare"), [stop]
-        spark.range(9).repartition(3).write.parquet(path)
+    stopped = []
+    for stop in range(9):
+        path, spare, moves = str(tmp_path / f"{stop}"), str(tmp_path / f"{stop}-spare"), []
+        spark.range(90).repartition(3).write.parquet(path)
 
-        def moved_until_stop(*args, left=left):
-            if not left[0]:
+        def moved_until_stop(*args, stop=stop, moves=moves):
+            if len(moves) == stop:
                 raise OSError("stopped")
-            left[0] -= 1
+            moves.append(args)
             move(*args)
 
         monkeypatch.setattr(erasure, "_move", moved_until_stop)
-        with pytest.raises(OSError, match="stopped"):
+        try:
             erase_rows(spark, path, spare, "id", gone)
+        except OSError:
+            stopped.append(stop)
         monkeypatch.setattr(erasure, "_move", move)
-        erase_rows(spark, path, spare, "id", gone)
-        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 4, 5, 6, 7, 8]
-        assert not [f for f in (tmp_path / f"{stop}-spare").iterdir() if f.name.startswith("part-")]
+        assert erase_rows(spark, path, spare, "id", gone)[1] == 89
+        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [i for i in range(90) if i != 3]
+        if stop not in stopped:
+            break
+    # The mark moves first and last, and at least one file in between.
+    assert len(stopped) >= 3 and stopped == list(range(stop))

@@ -36,6 +36,7 @@ MIN_AGREEMENT = 0.5
 #: How many of a line's parts lie within its leading words.
 _SAME_PARTS = f"int(ceil({LEADING_WORDS + 1} * size(parts) / n) - 1)"
 _SPACE = r"[\x20\x09-\x0D]+"
+_WORD = r"[^\x20\x09-\x0D]"
 _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
@@ -47,8 +48,8 @@ def _lines(texts: DataFrame) -> DataFrame:
            "int((i + 1) * n / least({p}, n)) - int(i * n / least({p}, n)))))"
     return (texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-            .withColumn("words", parted(masked))
-            .withColumn("n", F.size("words")).where("n > 0")
+            .where(F.col("raw").rlike(_WORD))
+            .withColumn("words", parted(masked)).withColumn("n", F.size("words"))
             .select("doc_id", "version", "line", "n", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
                     F.when(F.col("raw").rlike("[0-9]"), F.xxhash64(parted(F.col("raw")))).otherwise(F.xxhash64("words"))
                     .alias("wording"),
@@ -70,8 +71,9 @@ def _halves() -> Column:
 
 def line_templates(lines: DataFrame) -> DataFrame:
     """``leaf, parts, template``: the first line of the template that lines as :func:`_lines` makes them follow."""
-    forms = stored(lines.groupBy("leaf", "n", "parts").agg(F.min(F.struct("doc_id", "version", "line")).alias("form")), "forms")
-    halves = forms.select("leaf", "form", F.explode(_halves()).alias("half"))
+    forms = stored(lines.groupBy("leaf", "n", "parts").agg(F.min(F.struct("doc_id", "version", "line")).alias("form"))
+                   .withColumn("halves", _halves()), "forms")
+    halves = forms.select("leaf", "form", F.explode("halves").alias("half"))
     shared = halves.groupBy("leaf", "half").agg(F.count("*").alias("forms")).where("forms > 1").drop("forms")
     halves = stored(halves.join(shared, ["leaf", "half"]), "halves")
 
@@ -101,11 +103,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """
     texts = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
              .withColumn("version", F.xxhash64("text")))
-    lines = _lines(texts)
-    shared = (lines.groupBy("leaf").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .where("a < b").select("leaf"))
-    found = stored(lines.join(shared, "leaf"), "shared-lines")
-    long_enough = found.where(F.col("n") >= MIN_WORDS)
+    lines = stored(_lines(texts), "lines")
+    long_enough = lines.where(F.col("n") >= MIN_WORDS)
     enough = (long_enough.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(F.count("*").alias("documents"))
               .where(F.col("documents") >= min_documents).select("leaf"))
     open_lines = stored(long_enough.join(enough, "leaf"), "open-lines")
@@ -114,10 +113,10 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     common = (used.groupBy("template", "doc_id").agg(F.lit(1).alias("one"))
               .groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
               .where(F.col("documents") >= min_documents))
-    copied = (found.groupBy("leaf", "wording").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    copied = (lines.groupBy("leaf", "wording").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
               .where("keeper < last").drop("last"))
     gone = (used.join(common, "template").where("doc_id > keeper").select("doc_id", "version", "line")
-            .union(found.join(copied, ["leaf", "wording"]).where("doc_id > keeper").select("doc_id", "version", "line"))
+            .union(lines.join(copied, ["leaf", "wording"]).where("doc_id > keeper").select("doc_id", "version", "line"))
             .groupBy("doc_id", "version").agg(F.collect_set("line").alias("gone")))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     return (texts.join(gone, ["doc_id", "version"], "left")

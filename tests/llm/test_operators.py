@@ -53,6 +53,21 @@ def test_odd_rows_and_empty_tables(spark, name):
     assert OPERATORS[name](frame(spark, ODD).limit(0)).count() == 0
 
 
+def test_texts_are_parted_into_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, f"Text {w} of its own kind\nPosted by user{i} at home") for i, w in enumerate("abcde")]
+    docs = frame(spark, rows).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    assert len(line_templates.drop_template_lines(docs).collect()) == len(rows)
+    # Once for the lines, and once for the texts that are left.
+    assert read.value == 2 * len(rows)
+
+
 def test_lines_of_a_template_stay_in_the_first_document(spark):
     rows = [(i, f"Text {w} of its own kind\nPosted by user{i} on 2024-01-0{i} at home") for i, w in enumerate("abcde")]
     found = {r.doc_id: r for r in line_templates.drop_template_lines(frame(spark, rows)).collect()}

@@ -49,7 +49,11 @@ BAND_RATIO = 4
 #: Segments of a band as a multiple of its greatest size, from coarse to fine; at last every shingle is a segment.
 SEGMENT_SHARES = (2 / 3, 2.0, None)
 #: So often sets look for one partner each, before those still apart are compared with all that they may be similar to.
-MOST_ROUNDS = 2
+MOST_ROUNDS = 4
+#: A round that finds a link for fewer than one in so many sets is the last.
+FEW_LINKS = 50
+#: So many of a set's keys before each one tell whether two sets have met before.
+KEYS_BEFORE = 6
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 8
 #: Packed entries in a bucket, and in a task's memory before they are sent.
@@ -236,6 +240,10 @@ def _parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+#: Whether the sketches of sets ``a`` and ``b`` leave room for a similarity of 0.75.
+_MAY_BE_SIMILAR = f"7 * ({' + '.join(f'bit_count(parity_a[{i}] ^ parity_b[{i}])' for i in range(SKETCH_WORDS))}) <= n_a + n_b"
+
+
 def _expand(levels: dict[int, int]):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,10 +259,21 @@ def _expand(levels: dict[int, int]):
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` whose sets have a similarity of 0.75 or more."""
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+    """Those of the pairs ``a, b`` whose sets have a similarity of 0.75 or more.
+
+    Sketches refuse most of the others first, so only the shingles of sets that are left in a pair are moved.
+    """
+    sketch = lambda s: sets.select(F.col("set").alias(s), F.size("shingles").alias(f"n_{s}"), F.col("parity").alias(f"parity_{s}"))
+    near = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b").where(_MAY_BE_SIMILAR).select("a", "b"), "near-pairs")
+    few = near.count() <= MAX_BROADCAST_IDS
+
+    def side(name: str) -> DataFrame:
+        used = near.select(F.col(name).alias("set")).distinct()
+        return (sets.join(F.broadcast(used) if few else used, "set", "left_semi")
+                .select(F.col("set").alias(name), F.col("shingles").alias(f"{name}_shingles")))
+
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
+    return (near.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
             .where(100 * F.col("common") >= 75 * (F.size("a_shingles") + F.size("b_shingles") - F.col("common")))
             .select("a", "b"))
 
@@ -285,13 +304,13 @@ def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: in
     ``keys`` (``key, set``) are what sets may share. Each key proposes one set
     of each of two groups, and a set takes the one that most of its keys
     propose. So there is one comparison for each set, however many sets are
-    alike. In odd turns the largest groups are proposed, which joins the parts
-    of a large one, and otherwise any, with other sets in each turn.
+    alike. The first turn proposes any groups, and the others the largest, which
+    joins the parts of a large one, with other sets in each turn.
     """
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
     known = keys.select("key", "set").join(sized, "set")
     mixed = lambda c: F.xxhash64(c, F.lit(turn))
-    order = F.struct((F.col("size") if turn % 2 else mixed("component")).alias("first"), "component", mixed("set").alias("any"), "set")
+    order = F.struct((F.col("size") if turn else mixed("component")).alias("first"), "component", mixed("set").alias("any"), "set")
     tops = known.groupBy("key").agg(F.max(order).alias("low"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     ends = (known.join(tops.select("key", "low"), "key").where("component != low.component")
             .groupBy("key").agg(F.first("low").alias("low"), F.max(order).alias("high")))
@@ -308,6 +327,19 @@ def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: in
     return links, stored(moved, "groups")
 
 
+def _meetings(known: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in different groups that share a key and may be similar.
+
+    ``known`` has one row for each key of a set. Sets that also share a key just
+    before this one have met there already, so most pairs come once only.
+    """
+    side = lambda s: known.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "left", "component", "parity", "before")))
+    return (side("a").join(side("b"), "key")
+            .where("set_a < set_b AND component_a != component_b AND 7 * least(left_a, left_b) >= 3 * (n_a + n_b) "
+                   f"AND {_MAY_BE_SIMILAR} AND NOT arrays_overlap(before_a, before_b)")
+            .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")))
+
+
 def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> DataFrame:
     """Pairs ``a, b`` of different sets in one group, enough to join all similar ones. ``sizes``: ``set, n, rep``."""
     total = sizes.agg(F.sum("n")).collect()[0][0] or 0
@@ -333,23 +365,22 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
     rarest = stored(placed.drop("component").join(mixed, "key")
                     .withColumn("place", F.row_number().over(by_set.orderBy("sets", "key")))
                     .withColumn("left", F.count("*").over(by_set) - F.col("place") + 1)
+                    .withColumn("before", F.collect_list("key").over(by_set.orderBy("sets", "key").rowsBetween(-KEYS_BEFORE, -1)))
                     .where("4 * left >= 3 * n"), "rarest-shingles")
     for turn in range(1, MOST_ROUNDS + 1):
         links, groups = _link_partners(rarest, sets, groups, turn)
-        if links.isEmpty():
-            break
         found.append(links)
+        if links.count() * FEW_LINKS <= groups.count():
+            break
     joined = connected(reduce(DataFrame.union, found))
     groups = stored(sets.join(joined, F.col("set") == F.col("node"), "left")
                     .select("set", F.coalesce("component", "set").alias("component")), "groups")
 
-    known = rarest.join(groups.join(sets.select("set", "parity"), "set"), "set")
-    side = lambda s: known.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "left", "component", "parity")))
-    differing = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(SKETCH_WORDS))
-    pairs = (side("a").join(side("b"), "key")
-             .where("set_a < set_b AND component_a != component_b AND 7 * least(left_a, left_b) >= 3 * (n_a + n_b) "
-                    f"AND 7 * ({differing}) <= n_a + n_b")
-             .select(F.col("set_a").alias("a"), F.col("set_b").alias("b")).distinct())
+    grouped = rarest.join(groups, "set")
+    apart = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("key"))
+    known = stored(grouped.join(apart, "key").join(sets.select("set", "parity"), "set"), "keys-apart")
+    pairs = _meetings(known).distinct()
     in_groups = groups.where("component != set").select(F.col("component").alias("a"), F.col("set").alias("b"))
     return in_groups.union(_similar(pairs, sets))
 

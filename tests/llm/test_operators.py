@@ -140,6 +140,14 @@ def test_similarity_join_equals_comparing_all_pairs(spark):
     assert found == similar_groups(rows)
 
 
+def test_sets_that_share_many_keys_meet_once(spark):
+    kind = "key long, set long, n long, left long, component long, parity array<long>, before array<long>"
+    sketch = [0] * jaccard_join.SKETCH_WORDS
+    known = [(k, s, 100, 100 - k, s, sketch, [*range(max(0, k - jaccard_join.KEYS_BEFORE), k)]) for k in range(10) for s in range(4)]
+    met = [tuple(r) for r in jaccard_join._meetings(spark.createDataFrame(known, kind)).collect()]
+    assert sorted(met) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
+
+
 def test_main_text_of_pages():
     page = ("<head><title>t</title></head><body><nav><a href=1>Home</a></nav><div class='ad'>Buy!</div><article><h1>A &amp; B</h1>"
             "<p>One  <b>bold</b><br>word <p>Two.<ul><li>Item</ul></article><footer>Foot</footer><script>var p='<p>'</script>")

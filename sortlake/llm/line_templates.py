@@ -42,10 +42,11 @@ _WITH_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*
 
 def _lines(texts: DataFrame) -> DataFrame:
     """``doc_id, version, line, n, leaf, wording, parts`` for each line of n words; ``wording`` is a hash of all of them."""
-    parted = lambda text: F.filter(F.split(text, _SPACE), lambda w: w != "")
+    parted = lambda text: F.array_remove(F.split(text, _SPACE), "")
     masked = F.when(F.col("raw").rlike("[0-9]"), F.regexp_replace("raw", _WITH_DIGIT, "<*>")).otherwise(F.col("raw"))
-    part = "transform(sequence(0, least({p}, n) - 1), i -> hash(slice(words, int(i * n / least({p}, n)) + 1, " \
-           "int((i + 1) * n / least({p}, n)) - int(i * n / least({p}, n)))))"
+    # Written out for each part, as Spark compiles no functions over arrays.
+    border = lambda i: f"int({i} * n div least({PARTS}, n))"
+    parts = ", ".join(f"hash(slice(words, {border(i)} + 1, {border(i + 1)} - {border(i)}))" for i in range(PARTS))
     return (texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
             .where(F.col("raw").rlike(_WORD))
@@ -53,7 +54,7 @@ def _lines(texts: DataFrame) -> DataFrame:
             .select("doc_id", "version", "line", "n", F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
                     F.when(F.col("raw").rlike("[0-9]"), F.xxhash64(parted(F.col("raw")))).otherwise(F.xxhash64("words"))
                     .alias("wording"),
-                    F.expr(part.format(p=PARTS)).alias("parts")))
+                    F.expr(f"slice(array({parts}), 1, least({PARTS}, n))").alias("parts")))
 
 
 def _halves() -> Column:

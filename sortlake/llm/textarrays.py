@@ -38,7 +38,12 @@ class Words(NamedTuple):
 
 
 def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a text column into blocks of rows; nulls are empty texts, a longer text is a block of its own."""
+    """Split a text column into blocks of rows; nulls are empty texts, a longer text is a block of its own.
+
+    Arrow keeps the memory of earlier columns for later use, which can be more than all else that a worker holds, so it
+    is given back first.
+    """
+    pa.default_memory_pool().release_unused()
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return

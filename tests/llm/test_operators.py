@@ -1,8 +1,10 @@
 """The text operators on small rows made up for these tests, against brute-force versions and by hand."""
 
+import mmap
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +142,15 @@ def test_similarity_join_equals_comparing_all_pairs(spark):
     assert found == similar_groups(rows)
 
 
+def test_memory_of_earlier_columns_is_given_back():
+    resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
+    columns = [pa.array(["x" * 1000] * 1000) for _ in range(100)]
+    used = resident()
+    del columns
+    list(text_blocks(pa.array(["next"])))
+    assert used - resident() > 50_000_000
+
+
 def test_sets_that_share_many_keys_meet_once(spark):
     kind = "key long, set long, n long, left long, component long, parity array<long>, before array<long>"
     sketch = [0] * jaccard_join.SKETCH_WORDS

@@ -56,6 +56,8 @@ FEW_LINKS = 50
 KEYS_BEFORE = 6
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 8
+#: Bytes that are sent of an index entry and of a set's key. Different ones are hardly ever equal in so many.
+SENT_BYTES = 5
 #: Packed entries in a bucket, and in a task's memory before they are sent.
 BUCKET_ENTRIES = 100_000
 TASK_ENTRIES = 500_000
@@ -153,9 +155,24 @@ def index_entries(shingles: np.ndarray, levels: dict[int, int]) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def _low_bytes(numbers: np.ndarray) -> np.ndarray:
+    """The bytes that are sent of each number, as rows."""
+    return numbers.view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES]
+
+
+def _numbers(low_bytes: np.ndarray) -> np.ndarray:
+    """The numbers that have these low bytes, and zeros above them."""
+    out = np.zeros((len(low_bytes), 8), np.uint8)
+    out[:, :SENT_BYTES] = low_bytes
+    return out.view(np.int64)[:, 0]
+
+
 def _packed(entries: np.ndarray, sets: np.ndarray, buckets: int, salt: int) -> pa.RecordBatch:
     """One row for each bucket. Of an entry's sets two are enough to show that it is shared; the others are sent
     apart, in buckets below zero, as already known to share an entry."""
+    above = np.uint64(8 * SENT_BYTES)
+    bucket = (entries >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    entries = bucket << above | entries & (np.uint64(1) << above) - np.uint64(1)
     order = np.lexsort((sets, entries))
     entries, sets = entries[order], sets[order]
     new = np.ones(len(entries), bool)
@@ -164,14 +181,13 @@ def _packed(entries: np.ndarray, sets: np.ndarray, buckets: int, salt: int) -> p
     more = np.zeros(len(entries), bool)
     more[2:] = entries[2:] == entries[:-2]
     known, entries, sets = sets[more], entries[~more], sets[~more]
-    bucket = (entries >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    border = np.searchsorted(bucket, np.arange(buckets + 1))
+    border = np.searchsorted(entries >> above, np.arange(buckets + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(border))
-    planes = [np.ascontiguousarray(entries[border[b] : border[b + 1]].view(np.uint8).reshape(-1, 8).T).tobytes() for b in used]
-    owners = [sets[border[b] : border[b + 1]].tobytes() for b in used]
+    planes = [_low_bytes(entries[border[b] : border[b + 1]]).T.tobytes() for b in used]
+    owners = [_low_bytes(sets[border[b] : border[b + 1]]).tobytes() for b in used]
     rows = [*used.tolist()]
     if len(known):
-        rows, planes, owners = [*rows, -1 - salt % buckets], [*planes, b""], [*owners, known.tobytes()]
+        rows, planes, owners = [*rows, -1 - salt % buckets], [*planes, b""], [*owners, _low_bytes(known).tobytes()]
     return pa.record_batch({"bucket": pa.array(rows, pa.int32()), "entries": pa.array(planes, pa.binary()),
                             "sets": pa.array(owners, pa.binary())})
 
@@ -198,9 +214,8 @@ def _pack(entries_of: Callable[[np.ndarray], np.ndarray], buckets: int):
 
 def _count_shared(bucket: pa.Table) -> pa.Table:
     """How many shared entries of the bucket each set has."""
-    entries = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
-               for x in bucket.column("entries").to_pylist() if x]
-    sets = np.concatenate([np.frombuffer(x, np.int64) for x in bucket.column("sets").to_pylist()])
+    entries = [_numbers(np.frombuffer(x, np.uint8).reshape(SENT_BYTES, -1).T) for x in bucket.column("entries").to_pylist() if x]
+    sets = np.concatenate([_numbers(np.frombuffer(x, np.uint8).reshape(-1, SENT_BYTES)) for x in bucket.column("sets").to_pylist()])
     if entries:
         entry = np.concatenate(entries)
         order = np.lexsort((sets, entry))
@@ -211,15 +226,19 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
         same = entry[1:] == entry[:-1]
         sets = sets[np.concatenate(([False], same)) | np.concatenate((same, [False]))]
     owner, count = np.unique(sets, return_counts=True)
-    return pa.table({"set": owner, "shared": count.astype(np.int64)})
+    return pa.table({"low": owner, "shared": count.astype(np.int64)})
+
 
+def _with_shared_entries(sets: DataFrame, docs: DataFrame, entries_of: Callable, total: int) -> DataFrame:
+    """Those of ``sets`` that share any entry with another set of ``docs``, and how many, as ``shared``.
 
-def _shared_entries(docs: DataFrame, entries_of: Callable, total: int) -> DataFrame:
-    """``set, shared``: for each set of ``docs`` its entries that another set has, if any."""
+    Sets whose keys have the same low bytes get the sum of both, so the number can be too high, but not too low.
+    """
     buckets = total // BUCKET_ENTRIES + 1
-    return (docs.select("text").mapInArrow(_pack(entries_of, buckets), "bucket int, entries binary, sets binary")
-            .groupBy("bucket").applyInArrow(_count_shared, "set bigint, shared bigint")
-            .groupBy("set").agg(F.sum("shared").alias("shared")))
+    counts = (docs.select("text").mapInArrow(_pack(entries_of, buckets), "bucket int, entries binary, sets binary")
+              .groupBy("bucket").applyInArrow(_count_shared, "low bigint, shared bigint")
+              .groupBy("low").agg(F.sum("shared").alias("shared")))
+    return sets.withColumn("low", F.col("set").bitwiseAND(F.lit((1 << 8 * SENT_BYTES) - 1))).join(counts, "low").drop("low")
 
 
 def _texts_of(docs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -298,17 +317,22 @@ def connected(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _link_partners(keys: DataFrame, sets: DataFrame, groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+def _sent_if_few(df: DataFrame, counted: DataFrame) -> DataFrame:
+    """``df``, sent to all executors when joined, if the stored table ``counted``, which has as many rows, is small."""
+    return F.broadcast(df) if counted.count() <= MAX_BROADCAST_IDS else df
+
+
+def _link_partners(keyed: DataFrame, key: Column, sets: DataFrame, groups: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """Compare each set with one set of another group; returns the links found, and the groups that they join.
 
-    ``keys`` (``key, set``) are what sets may share. Each key proposes one set
+    ``key`` is what sets may share, made from the columns of ``keyed`` (``set`` and others). Each key proposes one set
     of each of two groups, and a set takes the one that most of its keys
     propose. So there is one comparison for each set, however many sets are
     alike. The first turn proposes any groups, and the others the largest, which
     joins the parts of a large one, with other sets in each turn.
     """
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
-    known = keys.select("key", "set").join(sized, "set")
+    known = keyed.join(_sent_if_few(sized, groups), "set").select(key.alias("key"), "set", "component", "size")
     mixed = lambda c: F.xxhash64(c, F.lit(turn))
     order = F.struct((F.col("size") if turn else mixed("component")).alias("first"), "component", mixed("set").alias("any"), "set")
     tops = known.groupBy("key").agg(F.max(order).alias("low"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
@@ -343,32 +367,35 @@ def _meetings(known: DataFrame) -> DataFrame:
 def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> DataFrame:
     """Pairs ``a, b`` of different sets in one group, enough to join all similar ones. ``sizes``: ``set, n, rep``."""
     total = sizes.agg(F.sum("n")).collect()[0][0] or 0
-    indexed = _shared_entries(docs, lambda s: index_entries(s, levels), total // 2)
-    some = stored(sizes.join(indexed, "set").where(F.col("shared") >= _least_shared(F.col("n"))).drop("shared"), "candidates")
+    indexed = _with_shared_entries(sizes, docs, lambda s: index_entries(s, levels), total // 2)
+    some = stored(indexed.where(F.col("shared") >= _least_shared(F.col("n"))).drop("shared"), "candidates")
     total = some.agg(F.sum("n")).collect()[0][0] or 0
-    whole = _shared_entries(_texts_of(docs, some), lambda s: s, total)
-    some = stored(some.join(whole, "set").where("4 * shared >= 3 * n").drop("shared"), "candidates")
+    whole = _with_shared_entries(some, _texts_of(docs, some), lambda s: s, total)
+    some = stored(whole.where("4 * shared >= 3 * n").drop("shared"), "candidates")
 
     sets = stored(_texts_of(docs, some).select("set", "text").mapInArrow(
-        _expand(levels), "set bigint, shingles array<bigint>, entries array<bigint>, parity array<bigint>").dropDuplicates(["set"]), "sets")
+        _expand(levels), "set bigint, shingles array<bigint>, entries array<bigint>, parity array<bigint>"), "sets")
+    if sets.count() > some.count():  # rows with the same id and text
+        sets = stored(sets.dropDuplicates(["set"]), "sets")
     groups = stored(sets.select("set", F.col("set").alias("component")), "groups")
-    entries = stored(sets.select("set", F.explode("entries").alias("key")), "entries")
-    links, groups = _link_partners(entries, sets, groups, 0)
+    links, groups = _link_partners(sets.select("set", "entries"), F.explode("entries"), sets, groups, 0)
     found = [links]
 
-    placed = sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("key")).join(groups, "set")
-    mixed = (placed.groupBy("key").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
+    # Sets meet their groups while they are one row each.
+    in_group = sets.select("set", "shingles").join(_sent_if_few(groups, groups), "set").select("component", F.explode("shingles").alias("key"))
+    placed = sets.select("set", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    mixed = (in_group.groupBy("key").agg(F.count("*").alias("sets"), F.min("component").alias("low"),
                                        F.max("component").alias("high")).where("low < high").select("key", "sets"))
     by_set = Window.partitionBy("set")
     # Three quarters of a set's shingles are also in a similar set, so the two share one of their rarest.
     # From the first shingle that two similar sets share, in this order, both have all that they share still ahead.
-    rarest = stored(placed.drop("component").join(mixed, "key")
+    rarest = stored(placed.join(mixed, "key")
                     .withColumn("place", F.row_number().over(by_set.orderBy("sets", "key")))
                     .withColumn("left", F.count("*").over(by_set) - F.col("place") + 1)
                     .withColumn("before", F.collect_list("key").over(by_set.orderBy("sets", "key").rowsBetween(-KEYS_BEFORE, -1)))
                     .where("4 * left >= 3 * n"), "rarest-shingles")
     for turn in range(1, MOST_ROUNDS + 1):
-        links, groups = _link_partners(rarest, sets, groups, turn)
+        links, groups = _link_partners(rarest.select("set", "key"), F.col("key"), sets, groups, turn)
         found.append(links)
         if links.count() * FEW_LINKS <= groups.count():
             break

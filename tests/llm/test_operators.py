@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 from tokenizers import Tokenizer
 
@@ -142,6 +143,28 @@ def test_similarity_join_equals_comparing_all_pairs(spark):
     assert found == similar_groups(rows)
 
 
+def test_near_copies_in_repeated_rows(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[: 60 - i])) for i in range(4)] + [(9, "apart from all the others here")]
+    once, twice = (sorted(map(tuple, jaccard_join.link_similar_documents(frame(spark, r)).collect())) for r in (rows, rows * 2))
+    assert {c for _, _, c in once} == {0, 9} and twice == sorted(once * 2)
+
+
+def test_shared_entries_are_counted_from_few_bytes():
+    rng = np.random.default_rng(1)
+    own = rng.integers(0, 2**64, (50, 100), np.uint64)
+    own[1::2, :30] = own[::2, :30]
+    keys = np.arange(50, dtype=np.int64) * 7_000_000_001
+    packed = [jaccard_join._packed(own[part].ravel(), np.repeat(keys[part], 100), 3, 0) for part in (slice(0, 25), slice(25, 50))]
+    assert sum(p.nbytes for p in packed) < 11 * own.size
+    shared = dict.fromkeys(keys.tolist(), 0)
+    table = pa.Table.from_batches(packed)
+    for bucket in range(3):
+        for r in jaccard_join._count_shared(table.filter(pa.compute.equal(table["bucket"], bucket))).to_pylist():
+            shared[r["low"]] += r["shared"]
+    assert set(shared.values()) == {30}
+
+
 def test_memory_of_earlier_columns_is_given_back():
     resident = lambda: int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE
     columns = [pa.array(["x" * 1000] * 1000) for _ in range(100)]

@@ -330,23 +330,26 @@ def _link_partners(keyed: DataFrame, key: Column, sets: DataFrame, groups: DataF
     propose. So there is one comparison for each set, however many sets are
     alike. The first turn proposes any groups, and the others the largest, which
     joins the parts of a large one, with other sets in each turn.
+    ``groups``: ``set, component, size``; those returned have no size.
     """
-    sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
-    known = keyed.join(_sent_if_few(sized, groups), "set").select(key.alias("key"), "set", "component", "size")
+    known = keyed.join(_sent_if_few(groups, groups), "set").select(key.alias("key"), "set", "component", "size")
     mixed = lambda c: F.xxhash64(c, F.lit(turn))
     order = F.struct((F.col("size") if turn else mixed("component")).alias("first"), "component", mixed("set").alias("any"), "set")
-    tops = known.groupBy("key").agg(F.max(order).alias("low"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    ends = (known.join(tops.select("key", "low"), "key").where("component != low.component")
-            .groupBy("key").agg(F.first("low").alias("low"), F.max(order).alias("high")))
+    ends = known.groupBy("key").agg(F.max(order).alias("low"), F.min(order).alias("high")).where("low.component != high.component")
+    if turn:
+        ends = (known.join(ends.select("key", "low"), "key").where("component != low.component")
+                .groupBy("key").agg(F.first("low").alias("low"), F.max(order).alias("high")))
     other = F.when(F.col("component") != F.col("low.component"), F.col("low.set")).otherwise(F.col("high.set"))
-    partners = (known.join(ends, "key").groupBy(F.col("set").alias("b"), other.alias("a")).agg(F.count("*").alias("shared"))
+    # All that is proposed to a set meets at once, for both the counts and the choice.
+    partners = (known.join(ends, "key").select(F.col("set").alias("b"), other.alias("a")).repartition("b")
+                .groupBy("b", "a").agg(F.count("*").alias("shared"))
                 .groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b"))
     links = stored(_similar(partners, sets), "links")
     # Each group joins the largest one that it is linked to, if that is larger than itself.
-    side = lambda name: sized.select(F.col("set").alias(name), F.struct("size", "component").alias(f"group_{name}"))
+    side = lambda name: groups.select(F.col("set").alias(name), F.struct("size", "component").alias(f"group_{name}"))
     linked = links.join(side("a"), "a").join(side("b"), "b").select("group_a", "group_b")
-    larger = (linked.union(linked.select("group_b", "group_a")).where("group_a < group_b")
-              .groupBy(F.col("group_a.component").alias("component")).agg(F.max("group_b").alias("to")))
+    larger = (linked.select(F.least("group_a", "group_b").alias("group"), F.greatest("group_a", "group_b").alias("to")).where("group < to")
+              .groupBy(F.col("group.component").alias("component")).agg(F.max("to").alias("to")))
     moved = groups.join(larger, "component", "left").select("set", F.coalesce("to.component", "component").alias("component"))
     return links, stored(moved, "groups")
 
@@ -377,7 +380,7 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
         _expand(levels), "set bigint, shingles array<bigint>, entries array<bigint>, parity array<bigint>"), "sets")
     if sets.count() > some.count():  # rows with the same id and text
         sets = stored(sets.dropDuplicates(["set"]), "sets")
-    groups = stored(sets.select("set", F.col("set").alias("component")), "groups")
+    groups = stored(sets.select("set", F.col("set").alias("component"), F.lit(1).cast("bigint").alias("size")), "groups")
     links, groups = _link_partners(sets.select("set", "entries"), F.explode("entries"), sets, groups, 0)
     found = [links]
 
@@ -395,7 +398,8 @@ def _find_links(docs: DataFrame, sizes: DataFrame, levels: dict[int, int]) -> Da
                     .withColumn("before", F.collect_list("key").over(by_set.orderBy("sets", "key").rowsBetween(-KEYS_BEFORE, -1)))
                     .where("4 * left >= 3 * n"), "rarest-shingles")
     for turn in range(1, MOST_ROUNDS + 1):
-        links, groups = _link_partners(rarest.select("set", "key"), F.col("key"), sets, groups, turn)
+        sized = stored(groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component"), "groups")
+        links, groups = _link_partners(rarest.select("set", "key"), F.col("key"), sets, sized, turn)
         found.append(links)
         if links.count() * FEW_LINKS <= groups.count():
             break

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sortlake.llm import (
@@ -182,6 +183,17 @@ def test_sets_that_share_many_keys_meet_once(spark):
     assert sorted(met) == [(a, b) for a in range(4) for b in range(a + 1, 4)]
 
 
+def test_partners_of_sized_groups_take_few_jobs(spark):
+    sets = spark.createDataFrame([(s, [*range(20), 100 + s], [0] * jaccard_join.SKETCH_WORDS) for s in range(6)],
+                                 "set long, shingles array<long>, parity array<long>")
+    groups = spark.createDataFrame([(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 2), (4, 3, 2), (5, 5, 1)], "set long, component long, size long")
+    spark.sparkContext.setJobGroup("partners", "one turn")
+    links, joined = jaccard_join._link_partners(sets.select("set", F.explode("shingles").alias("key")), F.col("key"), sets, groups, 1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("partners")) < 36
+    assert links.count() == 6 and {r.component for r in joined.collect()} == {0}
+
+
 def test_main_text_of_pages():
     page = ("<head><title>t</title></head><body><nav><a href=1>Home</a></nav><div class='ad'>Buy!</div><article><h1>A &amp; B</h1>"
             "<p>One  <b>bold</b><br>word <p>Two.<ul><li>Item</ul></article><footer>Foot</footer><script>var p='<p>'</script>")
